@@ -17,7 +17,16 @@ from flowmetrics.sources.schemas import SCHEMAS, SOURCE_TABLES
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_COMMON = {"header": "true", "lineSep": "\r\n", "nullValue": ""}
+# Shared by reader and writer. Quotes are doubled inside quoted cells (RFC 4180),
+# and leading or trailing spaces are data: a label like 'Staging ' must survive.
+_COMMON = {
+    "header": "true",
+    "nullValue": "",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
@@ -33,6 +42,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     (
         out.write.mode("overwrite")
         .options(**_COMMON)
+        .option("lineSep", "\r\n")
         .option("timestampFormat", WRITE_TIMESTAMP_FORMAT)
         .csv(path)
     )
@@ -43,10 +53,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     The header must carry the schema's column names (``enforceSchema=false``);
     empty cells become NULL; any value that does not parse as its column's type
-    aborts the job (``FAILFAST``).
+    aborts the job (``FAILFAST``). Line ends may be LF or CRLF, and quoted
+    cells may span lines.
     """
     return (
         spark.read.options(**_COMMON)
+        .option("multiLine", "true")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
