@@ -262,18 +262,18 @@ def status_bottleneck(visits: DataFrame) -> DataFrame:
 def bottleneck_share(visits: DataFrame) -> DataFrame:
     """Each status's share of delay, by mean visit length and by total hours.
 
-    The totals over all statuses are scalar subqueries over the per-status
-    aggregate, which has one row per status.
+    The totals over all statuses come from a window over the per-status
+    aggregate, which holds one row per status label, so the visits are
+    computed and shuffled once.
     """
     stats = _visit_stats(visits, ["status"]).withColumn("_avg", mean_tenths(F.col("_sum"), F.col("n")))
-    total_avg = stats.agg(F.sum("_avg")).scalar()
-    total_sum = stats.agg(F.sum("_sum")).scalar()
+    every_status = Window.partitionBy()
     return stats.select(
         "status",
         tenths_to_double(F.col("_avg")).alias("avg_hours_in_status"),
         "n",
-        tenths_to_double(percent_tenths(F.col("_avg"), total_avg)).alias("share_of_mean_pct"),
-        tenths_to_double(percent_tenths(F.col("_sum"), total_sum)).alias("share_of_total_pct"),
+        tenths_to_double(percent_tenths(F.col("_avg"), F.sum("_avg").over(every_status))).alias("share_of_mean_pct"),
+        tenths_to_double(percent_tenths(F.col("_sum"), F.sum("_sum").over(every_status))).alias("share_of_total_pct"),
     )
 
 
