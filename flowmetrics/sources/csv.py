@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from flowmetrics.sources.schemas import SCHEMAS, SOURCE_TABLES
 
@@ -29,6 +29,12 @@ _COMMON = {
 }
 
 
+# Spark reads a quoted empty cell ("") as NULL when NULL is written as an empty
+# cell. The reader maps quoted empties to this private-use character instead
+# and turns it back into '' for string columns, so '' and NULL both survive.
+_EMPTY_MARK = "\ue000"
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``df`` as a CSV extract at ``path``, replacing an earlier one.
 
@@ -56,15 +62,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     aborts the job (``FAILFAST``). Line ends may be LF or CRLF, and quoted
     cells may span lines.
     """
-    return (
+    raw = (
         spark.read.options(**_COMMON)
         .option("multiLine", "true")
+        .option("emptyValue", _EMPTY_MARK)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
     )
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def ingest_csv_exports(
