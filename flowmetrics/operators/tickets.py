@@ -61,8 +61,10 @@ def issue_priority(issues: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def ticket_facts_with_milestones(issues: DataFrame, ms: DataFrame, projects: DataFrame) -> DataFrame:
-    """Fact rows plus ``done_at`` and ``cycle_tenths`` for reports that need them.
+def ticket_facts_with_milestones(issues: DataFrame, ms: DataFrame, projects: DataFrame,
+                                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows plus ``done_at`` and ``cycle_tenths`` for reports that need them,
+    and any ``extra`` milestone columns.
 
     ``ms`` is the milestone aggregate (one row per key with status history). It
     comes out of its aggregate hash-partitioned by issue_key, so the join to
@@ -70,7 +72,7 @@ def ticket_facts_with_milestones(issues: DataFrame, ms: DataFrame, projects: Dat
     """
     ms = cycle_tenths(ms).select(
         "issue_key", "done_at", F.when(F.col("done_at").isNotNull(), F.col("cycle_tenths")).alias("cycle_tenths"),
-        "is_rework",
+        "is_rework", *extra,
     )
     base = with_project_key(issues.select("issue_key", "squad", "sprint", "issue_type", "assignee_id"))
     return (
@@ -87,6 +89,7 @@ def ticket_facts_with_milestones(issues: DataFrame, ms: DataFrame, projects: Dat
             "is_priority",
             "done_at",
             "cycle_tenths",
+            *extra,
         )
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowmetrics.operators import changelog as cl
-from flowmetrics.operators import checks, milestones, reports, tickets, visits
+from flowmetrics.operators import checks, flow, milestones, reports, tickets, visits
 from flowmetrics.sources.tables import Tables
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
@@ -208,6 +208,21 @@ def assignee_summary(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORK
     return reports.assignee_summary(tickets.resolve_assignees(_facts(t, wf), t.people))
 
 
+def reopen_rate(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    t = Tables(spark, root)
+    return flow.reopen_rate(t.issues, t.changelog, t.projects, wf)
+
+
+def flow_efficiency(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    t = Tables(spark, root)
+    return flow.flow_efficiency(visits.closed_visits(t.changelog, wf), t.issues, wf)
+
+
+def aging_wip(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    t = Tables(spark, root)
+    return flow.aging_wip(t.issues, t.changelog, wf)
+
+
 # Checks -------------------------------------------------------------------------
 
 def reconcile_rows(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:

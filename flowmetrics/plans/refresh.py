@@ -2,9 +2,10 @@
 
 Reads the five sources under fixed schemas, models the tickets once, runs both
 reconciliations and publishes the five dashboard extracts only if both pass.
-The fact table is written once to the run's folder and read back, which cuts
-the lineage: the four reports and the check reuse it, and a lost executor
-recomputes from that table rather than from the raw log.
+The per-ticket milestones and the fact table are written once to the run's
+folder and read back, which cuts the lineage: the reports and both checks
+reuse them, and a lost executor recomputes from those tables rather than from
+the raw log.
 """
 
 from __future__ import annotations
@@ -48,12 +49,13 @@ def delivery_refresh(spark: SparkSession, root: str, out_dir: str,
     to ``<out_dir>/<extract>``. Re-running on the same inputs rewrites the
     extracts with identical content."""
     t = Tables(spark, root)
-    ms = milestones.milestones(t.changelog, wf)
-    facts_path = f"{out_dir.rstrip('/')}/_model/ticket_facts"
+    model = f"{out_dir.rstrip('/')}/_model"
+    milestones.milestones(t.changelog, wf).write.mode("overwrite").parquet(f"{model}/milestones")
+    ms = spark.read.parquet(f"{model}/milestones")
     tickets.ticket_facts_with_milestones(t.issues, ms, t.projects).select(
         *tickets.FACT_COLUMNS
-    ).write.mode("overwrite").parquet(facts_path)
-    facts = spark.read.parquet(facts_path)
+    ).write.mode("overwrite").parquet(f"{model}/ticket_facts")
+    facts = spark.read.parquet(f"{model}/ticket_facts")
 
     canonical = cl.canonical_changelog(t.changelog, wf)
     result_rows = (

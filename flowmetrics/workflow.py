@@ -23,6 +23,8 @@ class Workflow:
     review_status: str = "In Review"
     done_status: str = "Done"
     dismissed_status: str = "Dismissed"
+    # Canonical statuses in which a ticket waits rather than being worked on.
+    waiting_statuses: tuple[str, ...] = ("In Review", "Blocked")
     # Board labels and the canonical label each one stands for.
     aliases: tuple[tuple[str, str], ...] = (
         ("Code Review", "In Review"),
