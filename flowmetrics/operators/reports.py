@@ -90,12 +90,17 @@ def priority_comparison(facts: DataFrame) -> DataFrame:
     )
 
 
-def assignee_summary(resolved_facts: DataFrame) -> DataFrame:
-    """Per assignee id with its display name: tickets, completed, mean cycle time."""
-    return (
-        resolved_facts.groupBy("assignee_id")
-        .agg(F.max("assignee_name").alias("assignee_name"), *_delivery_aggs())
-        .select("assignee_id", "assignee_name", "tickets", "completed", _avg_cycle())
+def assignee_summary(facts: DataFrame, people: DataFrame) -> DataFrame:
+    """Per assignee id with its display name: tickets, completed, mean cycle time.
+
+    Facts are aggregated per id before the names are joined, so a busy
+    service account or the NULL id never meets the people table as a skewed
+    join key: the join sees one row per id.
+    """
+    names = people.select("assignee_id", F.col("display_name").alias("assignee_name"))
+    per_id = facts.groupBy("assignee_id").agg(*_delivery_aggs())
+    return per_id.join(names, "assignee_id", "left").select(
+        "assignee_id", "assignee_name", "tickets", "completed", _avg_cycle()
     )
 
 

@@ -109,7 +109,9 @@ def ticket_facts(issues: DataFrame, changelog: DataFrame, projects: DataFrame,
 def resolve_assignees(facts: DataFrame, people: DataFrame) -> DataFrame:
     """Fact rows with ``assignee_name``; unknown or NULL ids keep their row.
 
-    ``people`` has one row per id, so the left join never repeats a fact.
+    ``people`` has one row per id, so the left join never repeats a fact. When
+    the people table is too large to broadcast, the join is a sort-merge join
+    whose hot keys (a service account, the NULL id) adaptive execution splits.
     """
     names = people.select("assignee_id", F.col("display_name").alias("assignee_name"))
     return facts.join(names, "assignee_id", "left").select(*facts.columns, "assignee_name")

@@ -205,7 +205,7 @@ def cycle_time_percentiles(spark: SparkSession, root: str, wf: Workflow = DEFAUL
 
 def assignee_summary(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
     t = Tables(spark, root)
-    return reports.assignee_summary(tickets.resolve_assignees(_facts(t, wf), t.people))
+    return reports.assignee_summary(_facts(t, wf), t.people)
 
 
 def reopen_rate(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
