@@ -7,7 +7,7 @@ from flowmetrics.operators.changelog import (
     status_rows,
 )
 from flowmetrics.operators.checks import reconcile_completed, reconcile_rows, unmatched_projects
-from flowmetrics.operators.flow import aging_wip, flow_efficiency, reopen_rate
+from flowmetrics.operators.flow import aging_wip, cumulative_flow, flow_efficiency, reopen_rate
 from flowmetrics.operators.milestones import (
     cycle_time,
     cycle_time_excluding_dismissed,

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowmetrics.functions.durations import elapsed_tenths_of_hour
+from flowmetrics.functions.durations import day_index, elapsed_tenths_of_hour
 from flowmetrics.functions.rounding import percent_tenths, tenths_to_double
 from flowmetrics.operators.changelog import status_rows
 from flowmetrics.operators.milestones import milestone_columns
 from flowmetrics.operators.tickets import ticket_facts_with_milestones
+from flowmetrics.operators.visits import sequenced_status_rows
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
 
@@ -90,3 +91,46 @@ def aging_wip(issues: DataFrame, changelog: DataFrame, wf: Workflow = DEFAULT_WO
         as_of.alias("as_of"),
         tenths_to_double(elapsed_tenths_of_hour(F.col("started_at"), as_of)).alias("age_hours"),
     )
+
+
+def cumulative_flow(issues: DataFrame, changelog: DataFrame, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Tickets in each canonical status per squad at the end of every UTC day,
+    from the day of the log's first status move to the day of its last: the
+    data of a cumulative flow diagram.
+
+    A ticket is in a status at the end of a day when its last status move
+    before midnight entered that status. Each visit becomes +1 on the day it
+    starts and -1 on the day it ends, summed per ticket first (a long-lived
+    ticket yields a few rows per day at most), then per squad; a running sum
+    over each (squad, status) calendar gives the counts. Work grows with the
+    visits, not with tickets times days.
+    """
+    seq = sequenced_status_rows(changelog, wf)
+    starts = seq.select("issue_key", F.col("to_status_canon").alias("status"),
+                        day_index(F.col("changed_at")).alias("day"), F.lit(1).alias("delta"))
+    ends = seq.where(F.col("next_ts").isNotNull()).select(
+        "issue_key", F.col("to_status_canon").alias("status"),
+        day_index(F.col("next_ts")).alias("day"), F.lit(-1).alias("delta"))
+    per_ticket = starts.unionByName(ends).groupBy("issue_key", "status", "day").agg(
+        F.sum("delta").alias("delta"))
+    deltas = (
+        per_ticket.join(_latest_squad(issues), "issue_key", "left")
+        .groupBy("squad", "status", "day")
+        .agg(F.sum("delta").cast("long").alias("delta"))
+    )
+    rows = status_rows(changelog, wf)
+    first_day = rows.agg(F.min(day_index(F.col("changed_at")))).scalar()
+    last_day = rows.agg(F.max(day_index(F.col("changed_at")))).scalar()
+    calendar = deltas.select(F.col("squad").alias("_squad"), F.col("status").alias("_status")).distinct().select(
+        "_squad", "_status", F.explode(F.sequence(first_day, last_day)).alias("_day"))
+    on = (F.col("_squad").eqNullSafe(F.col("squad")) & F.col("_status").eqNullSafe(F.col("status"))
+          & (F.col("_day") == F.col("day")))
+    return (
+        calendar.join(deltas, on, "left")
+        .select(F.col("_squad").alias("squad"), F.col("_status").alias("status"), F.col("_day").alias("day"),
+                F.coalesce(F.col("delta"), F.lit(0)).alias("delta"))
+        .withColumn("tickets", F.sum("delta").over(
+            Window.partitionBy("squad", "status").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+        ).cast("long"))
+        .select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "squad", "status", "tickets")
+    )

@@ -223,6 +223,11 @@ def aging_wip(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -
     return flow.aging_wip(t.issues, t.changelog, wf)
 
 
+def cumulative_flow(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    t = Tables(spark, root)
+    return flow.cumulative_flow(t.issues, t.changelog, wf)
+
+
 # Checks -------------------------------------------------------------------------
 
 def reconcile_rows(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:

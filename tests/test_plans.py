@@ -29,7 +29,8 @@ def test_facts_scan_the_log_once(spark, root):
 
 
 @pytest.mark.parametrize("name", ["ticket_facts", "sprint_quality", "time_in_status", "squad_project_match",
-                                  "throughput_by_completion_sprint", "status_bottleneck_by_squad"])
+                                  "throughput_by_completion_sprint", "status_bottleneck_by_squad",
+                                  "cumulative_flow", "flow_efficiency"])
 def test_no_python_and_no_nested_loops(spark, root, name):
     text = plan_text(getattr(jobs, name)(spark, root))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
