@@ -50,6 +50,17 @@ def time_in_status(changelog: DataFrame, workflow: Workflow = DEFAULT_WORKFLOW)
     )
 
 
+def time_in_status_with_entry(changelog: DataFrame, workflow: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """``time_in_status`` plus ``entered_at``, the time of the move that opened the visit."""
+    seq = sequenced_status_rows(changelog, workflow)
+    return seq.select(
+        "issue_key",
+        F.col("to_status_canon").alias("status"),
+        tenths_to_double(elapsed_tenths_of_hour(F.col("changed_at"), F.col("next_ts"))).alias("hours_in_status"),
+        F.col("changed_at").alias("entered_at"),
+    )
+
+
 def time_in_status_hour_boundaries(changelog: DataFrame, workflow: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
     """Time in status as whole UTC hour boundaries crossed until the next move."""
     seq = sequenced_status_rows(changelog, workflow)

@@ -78,14 +78,14 @@ def test_incremental_visits_and_facts_match_batch(spark, scratch):
     issues = fixtures.frames(spark)["issues"].withColumn("updated", F.expr("created + interval 2 days"))
     projects = fixtures.frames(spark)["projects"]
     marks = [int((fixtures.at(h) - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000) for h in (6, 20, 200)]
-    visits = inc.SnapshotStore(spark, f"{scratch}/visits", inc.VISITS_SCHEMA)
-    facts = inc.SnapshotStore(spark, f"{scratch}/facts", inc.FACTS_SCHEMA)
+    visits = inc.visits_store(spark, f"{scratch}/visits")
+    facts = inc.facts_store(spark, f"{scratch}/facts")
     for m in marks[:2]:
         inc.upsert_status_visits(visits, log, m)
         inc.upsert_ticket_facts(facts, issues, log, projects, m)
     inc.upsert_status_visits(visits, log, marks[1])
-    resumed_v = inc.SnapshotStore(spark, f"{scratch}/visits", inc.VISITS_SCHEMA)
-    resumed_f = inc.SnapshotStore(spark, f"{scratch}/facts", inc.FACTS_SCHEMA)
+    resumed_v = inc.visits_store(spark, f"{scratch}/visits")
+    resumed_f = inc.facts_store(spark, f"{scratch}/facts")
     assert inc.pending_marks(resumed_v, marks) == marks[2:]
     for m in inc.pending_marks(resumed_v, marks):
         inc.upsert_status_visits(resumed_v, log, m)
@@ -121,3 +121,25 @@ def test_incident_stream_counts_repeats(spark, scratch):
            sj.read_incident_counts(spark, table, fixtures.frames(spark)["projects"]).collect()}
     assert got == {("S1", "PAY"): ("Core payments rebuild", 4), ("S2", "WEB"): ("Website Refresh", 1),
                    ("S1", "OPS"): (None, 1), ("S3", "PAY"): ("Core payments rebuild", 1), (None, None): (None, 1)}
+
+
+def test_late_rows_split_earlier_visits(spark, scratch):
+    t0 = dt.datetime(2025, 3, 1)
+
+    def row(cid, frm, to, hour, landed):
+        return ("L-1", "status", frm, to, t0 + dt.timedelta(hours=hour), cid, "a", t0 + dt.timedelta(days=landed))
+
+    rows = [row(1, "To Do", "Staging", 0, 0), row(2, "Staging", "In Review", 10, 0), row(3, "In Review", "Done", 20, 0),
+            row(4, "Staging", "Blocked", 5, 2),      # late: splits the first visit
+            row(2, "Staging", "In Review", 10, 3),   # late copy of a middle row
+            row(5, "Done", "Staging", 25, 4)]        # extends the last visit
+    log = spark.createDataFrame(rows, SCHEMAS["changelog"])
+    store = inc.visits_store(spark, f"{scratch}/late")
+    for day in (1, 2, 3, 5):
+        upto = int((t0 + dt.timedelta(days=day) - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+        inc.upsert_status_visits(store, log, upto)
+    assert rows_of(store.read()) == rows_of(time_in_status(log))
+
+
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
