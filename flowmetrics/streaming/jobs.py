@@ -2,10 +2,12 @@
 
 Each job is a stateful streaming aggregate in update mode: after every
 micro-batch, Spark emits the keys whose aggregate changed, with their full
-current value. ``foreachBatch`` appends those rows to an upsert log folder,
-one sub-folder per batch id; a replayed batch overwrites its own folder, so a
-restart after a failure neither loses nor double-counts a batch. Reading the
-table takes the latest row per key (merge on read).
+current value. ``foreachBatch`` appends those rows to an upsert log
+(``<table>/log/batch_id=N``); a replayed batch overwrites its own folder, so a
+restart after a failure neither loses nor double-counts a batch. Every few
+batches a compacted snapshot (``<table>/compacted/upto=N``) holds the latest
+row per key; reading the table takes that snapshot overridden by the batches
+written after it (merge on read), so reads stay proportional to the keys.
 
 ``min``, ``max`` and ``count`` of re-delivered or out-of-order rows need no
 event-time ordering, so the jobs are correct without a watermark; the price is
@@ -25,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowmetrics.operators import reports, tickets
 from flowmetrics.operators.changelog import status_rows
 from flowmetrics.operators.milestones import milestone_columns
+from flowmetrics.plans.folders import committed_children
 from flowmetrics.sources.schemas import CHANGELOG, INCIDENTS
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
@@ -38,21 +41,60 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(folder)
 
 
-def _append_batch(path: str, batch: DataFrame, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id:012d}")
+def _log_path(path: str) -> str:
+    return f"{path.rstrip('/')}/log"
 
 
-def _latest(spark: SparkSession, path: str, keys: list[str], cols: list[str], schema: str) -> DataFrame:
+def _compacted_path(path: str) -> str:
+    return f"{path.rstrip('/')}/compacted"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        log = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
+            return None
         raise
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
+
+
+def _latest(spark: SparkSession, path: str, keys: list[str], cols: list[str], schema: str,
+            upto_batch: int | None = None) -> DataFrame:
+    """Latest row per key: the newest compacted snapshot, overridden by any
+    batch written after it (up to ``upto_batch`` when given)."""
+    snapshots = [int(n.split("=", 1)[1]) for n in committed_children(spark, _compacted_path(path), "upto=")]
+    if upto_batch is not None:
+        snapshots = [b for b in snapshots if b <= upto_batch]
+    base_batch = snapshots[-1] if snapshots else None
+    parts = []
+    if base_batch is not None:
+        base = spark.read.schema(schema).parquet(f"{_compacted_path(path)}/upto={base_batch:012d}")
+        parts.append(base.withColumn("batch_id", F.lit(base_batch).cast("long")))
+    log = _read_or_empty(spark, _log_path(path))
+    if log is not None:
+        log = log.withColumn("batch_id", F.col("batch_id").cast("long"))
+        if base_batch is not None:
+            log = log.where(F.col("batch_id") > base_batch)
+        if upto_batch is not None:
+            log = log.where(F.col("batch_id") <= upto_batch)
+        parts.append(log.select(*keys, *cols, "batch_id"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+def _upsert_batch(path: str, keys: list[str], cols: list[str], schema: str, compact_every: int,
+                  batch: DataFrame, batch_id: int) -> None:
+    """Append one micro-batch of updated keys; every ``compact_every`` batches
+    also write a compacted snapshot so reads stay proportional to the keys."""
+    batch.write.mode("overwrite").parquet(f"{_log_path(path)}/batch_id={batch_id:012d}")
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        _latest(batch.sparkSession, path, keys, cols, schema, upto_batch=batch_id).write.mode(
+            "overwrite").parquet(f"{_compacted_path(path)}/upto={batch_id:012d}")
+
+
 # Milestones ----------------------------------------------------------------------
 
 MILESTONE_SCHEMA = "issue_key string, started_at timestamp, done_at timestamp, is_rework int"
@@ -63,13 +105,17 @@ def milestone_updates(changelog_stream: DataFrame, wf: Workflow = DEFAULT_WORKFL
     return status_rows(changelog_stream, wf).groupBy("issue_key").agg(*milestone_columns(wf))
 
 
+_MILESTONE_COLS = ["started_at", "done_at", "is_rework"]
+
+
 def start_incremental_milestones(changelog_stream: DataFrame, table_path: str, checkpoint: str,
                                  wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True,
-                                 on_batch=None) -> StreamingQuery:
+                                 on_batch=None, compact_every: int = 10) -> StreamingQuery:
     """Keep a milestone table at ``table_path`` current from the change-log stream."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(table_path, batch, batch_id)
+        _upsert_batch(table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA, compact_every,
+                      batch, batch_id)
         if on_batch is not None:
             on_batch(batch.sparkSession, batch_id)
 
@@ -84,7 +130,7 @@ def start_incremental_milestones(changelog_stream: DataFrame, table_path: str, c
 
 def read_milestones(spark: SparkSession, table_path: str) -> DataFrame:
     """Current milestones per ticket: the latest upserted row of each key."""
-    return _latest(spark, table_path, ["issue_key"], ["started_at", "done_at", "is_rework"], MILESTONE_SCHEMA)
+    return _latest(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA)
 
 
 # Squad summary over the stream ---------------------------------------------------------
@@ -98,7 +144,7 @@ def squad_summary_from_milestones(spark: SparkSession, table_path: str, issues:
 
 def start_squad_summary_stream(changelog_stream: DataFrame, issues: DataFrame, projects: DataFrame,
                                work_dir: str, checkpoint: str, wf: Workflow = DEFAULT_WORKFLOW,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
     """Stream milestones into ``<work_dir>/milestones`` and, after each batch,
     rewrite the squad summary snapshot at ``<work_dir>/squad_summary``."""
     table = f"{work_dir.rstrip('/')}/milestones"
@@ -107,7 +153,8 @@ def start_squad_summary_stream(changelog_stream: DataFrame, issues: DataFrame, p
     def refresh(spark: SparkSession, batch_id: int) -> None:
         squad_summary_from_milestones(spark, table, issues, projects).write.mode("overwrite").parquet(summary)
 
-    return start_incremental_milestones(changelog_stream, table, checkpoint, wf, available_now, on_batch=refresh)
+    return start_incremental_milestones(changelog_stream, table, checkpoint, wf, available_now,
+                                        on_batch=refresh, compact_every=compact_every)
 
 
 # Incident counts over the stream -----------------------------------------------------
@@ -116,13 +163,14 @@ INCIDENT_SCHEMA = "sprint string, project_key string, incidents bigint"
 
 
 def start_incident_counts_stream(incident_stream: DataFrame, table_path: str, checkpoint: str,
-                                 available_now: bool = True) -> StreamingQuery:
+                                 available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
     """Keep incidents per (sprint, project_key) current; repeated rows count again."""
     counts = incident_stream.groupBy("sprint", "project_key").agg(F.count(F.lit(1)).alias("incidents"))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(partial(_append_batch, table_path))
+        .foreachBatch(partial(_upsert_batch, table_path, ["sprint", "project_key"], ["incidents"],
+                              INCIDENT_SCHEMA, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

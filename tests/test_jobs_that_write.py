@@ -99,10 +99,14 @@ def test_milestone_stream_resumes_to_batch_result(spark, scratch):
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
     cut = F.col("ingested_at") <= F.lit(fixtures.at(12))
     log.where(cut).coalesce(1).write.mode("append").parquet(landing)
-    sj.start_incremental_milestones(sj.read_stream(spark, landing, "changelog", 1), table, ckpt).awaitTermination()
+    sj.start_incremental_milestones(sj.read_stream(spark, landing, "changelog", 1), table, ckpt,
+                                    compact_every=1).awaitTermination()
     log.where(~cut).coalesce(1).write.mode("append").parquet(landing)
-    sj.start_incremental_milestones(sj.read_stream(spark, landing, "changelog", 1), table, ckpt).awaitTermination()
+    log.where(~cut).where("issue_key = 'PAY-2'").coalesce(1).write.mode("append").parquet(landing)
+    sj.start_incremental_milestones(sj.read_stream(spark, landing, "changelog", 1), table, ckpt,
+                                    compact_every=2).awaitTermination()
     expected = ms_ops.milestones(log).select("issue_key", "started_at", "done_at", "is_rework")
+    assert glob.glob(f"{table}/compacted/upto=*/_SUCCESS")
     assert rows(sj.read_milestones(spark, table)) == rows(expected)
 
 
