@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.durations import MICROS_PER_DAY, day_index, elapsed_micros
+from flowmetrics.operators.dimensions import broadcast_dimension
 from flowmetrics.functions.rounding import (
     mean_tenths,
     percent_tenths,
@@ -196,6 +197,8 @@ def throughput_by_completion_sprint(facts_with_done: DataFrame, sprints: DataFra
     The range condition ``start <= done_at < end`` is answered with an
     equi-join on UTC day buckets (each sprint is expanded to the days it
     touches) followed by the exact filter, so no nested-loop join is needed.
+    Many tickets finish on the same day, so the sprint days are broadcast
+    (after a size check) rather than shuffled on the day.
     """
     days = sprints.select(
         F.col("sprint").alias("done_sprint"),
@@ -206,6 +209,7 @@ def throughput_by_completion_sprint(facts_with_done: DataFrame, sprints: DataFra
                        day_index(F.col("end") - F.expr("INTERVAL 1 MICROSECOND")))
         ).alias("_day"),
     ).where(F.col("end") > F.col("start"))
+    days = broadcast_dimension(days)
     done = facts_with_done.where(F.col("cycle_time_hours").isNotNull()).withColumn(
         "_day", day_index(F.col("done_at"))
     )

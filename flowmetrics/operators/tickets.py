@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.functions.durations import elapsed_tenths_of_hour
 from flowmetrics.functions.labels import key_prefix
+from flowmetrics.operators.dimensions import broadcast_dimension
 from flowmetrics.functions.rounding import tenths_to_double
 from flowmetrics.operators.milestones import cycle_tenths, milestones
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
@@ -43,16 +44,17 @@ def with_project_key(issues: DataFrame) -> DataFrame:
 
 
 def project_flags(projects: DataFrame) -> DataFrame:
-    """project_key and is_priority of every project row (a key may repeat)."""
-    return projects.select("project_key", "is_priority")
+    """project_key and is_priority of every project row (a key may repeat),
+    broadcast when the table is small (checked)."""
+    return broadcast_dimension(projects.select("project_key", "is_priority"))
 
 
 def issue_priority(issues: DataFrame, projects: DataFrame) -> DataFrame:
     """Each issues row's project key and the matching projects' priority flag.
 
     Case-sensitive match; no match keeps the row with NULL, a key held by two
-    projects gives two rows. The project dimension is small, so Spark's
-    size-checked planning broadcasts it.
+    projects gives two rows. The project side is broadcast after a size check,
+    since a few project keys carry most tickets.
     """
     return (
         with_project_key(issues.select("issue_key"))
@@ -109,11 +111,12 @@ def ticket_facts(issues: DataFrame, changelog: DataFrame, projects: DataFrame,
 def resolve_assignees(facts: DataFrame, people: DataFrame) -> DataFrame:
     """Fact rows with ``assignee_name``; unknown or NULL ids keep their row.
 
-    ``people`` has one row per id, so the left join never repeats a fact. When
-    the people table is too large to broadcast, the join is a sort-merge join
-    whose hot keys (a service account, the NULL id) adaptive execution splits.
+    ``people`` has one row per id, so the left join never repeats a fact. It
+    is broadcast when its size check allows; otherwise the join is a
+    sort-merge join whose hot keys (a service account, the NULL id) adaptive
+    execution splits.
     """
-    names = people.select("assignee_id", F.col("display_name").alias("assignee_name"))
+    names = broadcast_dimension(people.select("assignee_id", F.col("display_name").alias("assignee_name")))
     return facts.join(names, "assignee_id", "left").select(*facts.columns, "assignee_name")
 
 
