@@ -35,3 +35,18 @@ def test_no_python_and_no_nested_loops(spark, root, name):
     text = plan_text(getattr(jobs, name)(spark, root))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_dimension_broadcast_only_within_bound(spark):
+    from flowmetrics.operators.dimensions import broadcast_dimension
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).selectExpr("id % 3 AS k", "id")
+        dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "k long, name string")
+        small = facts.join(broadcast_dimension(dim, max_rows=3), "k", "left")
+        large = facts.join(broadcast_dimension(dim, max_rows=2), "k", "left")
+        assert "BroadcastHashJoin" in plan_text(small)
+        assert "BroadcastHashJoin" not in plan_text(large)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
