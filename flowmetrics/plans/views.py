@@ -10,9 +10,8 @@ key prefix itself (the rule ``issue_priority`` states) instead of joining
 issues to the ``issue_priority`` view on the ticket key: that self-join would
 square the rows of a repeated ticket key.
 
-For a change log with one very large ticket, the DataFrame operator
-``flowmetrics.operators.time_in_status`` splits that ticket across tasks; the
-``time_in_status`` view uses a plain per-ticket window.
+``time_in_status`` splits the largest tickets into time slices, as the
+DataFrame operator does, so one very busy ticket never lands in one task.
 """
 
 from __future__ import annotations
@@ -40,6 +39,47 @@ def _q(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
+def _time_in_status_sql(wf: Workflow, visit: str) -> str:
+    """Visits with hot tickets cut into time slices, as the DataFrame operator
+    does: the largest tickets (a bounded top-k, broadcast) are split by time,
+    and a trailer row per slice carries the next slice's first move, so the
+    last visit of each slice still sees its successor."""
+    return f"""
+            WITH moves AS (
+                SELECT issue_key, to_status_canon, from_status_canon, changed_at, change_id FROM canonical_changelog
+            ), hot AS (
+                SELECT issue_key, t0, t1, CAST(CEIL(n / {wf.rows_per_split}) AS BIGINT) AS parts
+                FROM (SELECT issue_key, COUNT(*) AS n, MIN(unix_micros(changed_at)) AS t0,
+                             MAX(unix_micros(changed_at)) AS t1
+                      FROM moves GROUP BY issue_key)
+                WHERE n > {wf.hot_key_rows}
+                ORDER BY n DESC LIMIT {wf.max_hot_keys}
+            ), sliced AS (
+                SELECT /*+ BROADCAST(h) */ m.*, h.parts IS NOT NULL AS hot,
+                       CASE WHEN h.parts IS NULL THEN 0 ELSE LEAST(CAST(FLOOR(
+                           CAST(unix_micros(m.changed_at) - h.t0 AS DOUBLE)
+                           / (CAST(h.t1 - h.t0 + 1 AS DOUBLE) / CAST(h.parts AS DOUBLE))) AS BIGINT), h.parts - 1)
+                       END AS slice
+                FROM moves m LEFT JOIN hot h ON h.issue_key = m.issue_key
+            ), trailers AS (
+                SELECT issue_key, slice, next_first FROM (
+                    SELECT issue_key, slice, LEAD(first_move) OVER (PARTITION BY issue_key ORDER BY slice) AS next_first
+                    FROM (SELECT issue_key, slice, MIN(changed_at) AS first_move FROM sliced WHERE hot
+                          GROUP BY issue_key, slice))
+                WHERE next_first IS NOT NULL
+            ), stitched AS (
+                SELECT issue_key, slice, 1 AS kind, to_status_canon, from_status_canon, changed_at, change_id
+                FROM sliced
+                UNION ALL
+                SELECT issue_key, slice, 2 AS kind, NULL, NULL, next_first, NULL FROM trailers
+            )
+            SELECT issue_key, to_status_canon AS status, CAST({visit} AS DOUBLE) / 10.0D AS hours_in_status
+            FROM (SELECT *, LEAD(changed_at) OVER (PARTITION BY issue_key, slice
+                         ORDER BY kind, changed_at, change_id, from_status_canon, to_status_canon) AS next_ts
+                  FROM stitched)
+            WHERE kind = 1"""
+
+
 def view_statements(wf: Workflow = DEFAULT_WORKFLOW) -> list[tuple[str, str]]:
     """(view name, SELECT) pairs in dependency order."""
     start, review, done = _q(wf.start_status), _q(wf.review_status), _q(wf.done_status)
@@ -57,11 +97,7 @@ def view_statements(wf: Workflow = DEFAULT_WORKFLOW) -> list[tuple[str, str]]:
                          MIN(CASE WHEN to_status_canon = {done} THEN changed_at END) AS done_at
                   FROM canonical_changelog GROUP BY issue_key)
             WHERE done_at IS NOT NULL"""),
-        ("time_in_status", f"""
-            SELECT issue_key, to_status_canon AS status, CAST({visit} AS DOUBLE) / 10.0D AS hours_in_status
-            FROM (SELECT *, LEAD(changed_at) OVER (PARTITION BY issue_key
-                         ORDER BY changed_at, change_id, from_status_canon, to_status_canon) AS next_ts
-                  FROM canonical_changelog)"""),
+        ("time_in_status", _time_in_status_sql(wf, visit)),
         ("rework_flag", f"""
             SELECT issue_key,
                    MAX(CASE WHEN from_status_canon = {review} AND to_status_canon = {start} THEN 1 ELSE 0 END)

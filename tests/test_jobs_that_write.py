@@ -147,3 +147,15 @@ def test_late_rows_split_earlier_visits(spark, scratch):
 
 def rows_of(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_time_in_status_view_splits_hot_tickets(spark, data_root):
+    from flowmetrics import Workflow
+    from flowmetrics.plans.views import register_base_tables
+
+    register_base_tables(spark, str(data_root / "sf0.01"))
+    register_views(spark, Workflow(hot_key_rows=50, rows_per_split=37, max_hot_keys=3))
+    split = rows(spark.table("time_in_status"))
+    register_views(spark)
+    assert split == rows(spark.table("time_in_status"))
+    assert split == rows(time_in_status(spark.table("changelog")))
