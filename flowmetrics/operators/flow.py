@@ -101,9 +101,11 @@ def cumulative_flow(issues: DataFrame, changelog: DataFrame, wf: Workflow = DEFA
     A ticket is in a status at the end of a day when its last status move
     before midnight entered that status. Each visit becomes +1 on the day it
     starts and -1 on the day it ends, summed per ticket first (a long-lived
-    ticket yields a few rows per day at most), then per squad; a running sum
-    over each (squad, status) calendar gives the counts. Work grows with the
-    visits, not with tickets times days.
+    ticket yields a few rows per day at most), then per squad and status. A
+    running sum per (squad, status) gives the count on each day with a change,
+    and each count is spread over the days until the next change. Work grows
+    with the visits, not with tickets times days, and each window partition
+    holds at most one row per day.
     """
     seq = sequenced_status_rows(changelog, wf)
     starts = seq.select("issue_key", F.col("to_status_canon").alias("status"),
@@ -118,19 +120,23 @@ def cumulative_flow(issues: DataFrame, changelog: DataFrame, wf: Workflow = DEFA
         .groupBy("squad", "status", "day")
         .agg(F.sum("delta").cast("long").alias("delta"))
     )
-    rows = status_rows(changelog, wf)
-    first_day = rows.agg(F.min(day_index(F.col("changed_at")))).scalar()
-    last_day = rows.agg(F.max(day_index(F.col("changed_at")))).scalar()
-    calendar = deltas.select(F.col("squad").alias("_squad"), F.col("status").alias("_status")).distinct().select(
-        "_squad", "_status", F.explode(F.sequence(first_day, last_day)).alias("_day"))
-    on = (F.col("_squad").eqNullSafe(F.col("squad")) & F.col("_status").eqNullSafe(F.col("status"))
-          & (F.col("_day") == F.col("day")))
-    return (
-        calendar.join(deltas, on, "left")
-        .select(F.col("_squad").alias("squad"), F.col("_status").alias("status"), F.col("_day").alias("day"),
-                F.coalesce(F.col("delta"), F.lit(0)).alias("delta"))
-        .withColumn("tickets", F.sum("delta").over(
-            Window.partitionBy("squad", "status").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-        ).cast("long"))
-        .select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "squad", "status", "tickets")
+    days = day_index(F.col("changed_at"))
+    bounds = status_rows(changelog, wf).agg(F.struct(F.min(days).alias("lo"), F.max(days).alias("hi"))).scalar()
+    pair = Window.partitionBy("squad", "status").orderBy("day")
+    counted = (
+        deltas.withColumn("tickets", F.sum("delta").over(pair.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_next", F.lead("day").over(pair))
+        .withColumn("_first", F.row_number().over(pair) == 1)
+    )
+    # A count holds from its day until the pair's next change (or the last day);
+    # the pair's first row also covers the days before it, at zero.
+    start = F.when(F.col("_first"), bounds["lo"]).otherwise(F.col("day"))
+    end = F.coalesce(F.col("_next") - 1, bounds["hi"])
+    return counted.select(
+        "squad", "status", "day", "tickets", F.explode(F.sequence(start, end)).alias("_d")
+    ).select(
+        F.date_from_unix_date(F.col("_d").cast("int")).alias("day"),
+        "squad",
+        "status",
+        F.when(F.col("_d") < F.col("day"), F.lit(0)).otherwise(F.col("tickets")).cast("long").alias("tickets"),
     )
