@@ -6,7 +6,8 @@ carry it alone. Here the heaviest keys are cut into time slices that Spark
 windows independently, and two small per-slice rows stitch the slices together:
 
 * a *header* row at the start of each slice carries how many rows of the key
-  lie in earlier slices, so positions continue across slices;
+  lie in earlier slices, so positions continue across slices (only added when
+  positions are asked for);
 * a *trailer* row at the end of each slice carries the first timestamp of the
   key's next non-empty slice, so the last row of a slice still sees its
   successor.
@@ -104,14 +105,13 @@ def sequence_by_key(
             F.lead("_first").over(by_slice).alias("_next_first"),
         )
     )
-    headers = slices.select(key, "_slice", F.lit(_HEADER).alias("_kind"), "_before")
     trailers = slices.where(F.col("_next_first").isNotNull()).select(
         key, "_slice", F.lit(_TRAILER).alias("_kind"), F.col("_next_first").alias(ts)
     )
-    body = sliced.withColumn("_kind", F.lit(_ROW))
-    stitched = body.unionByName(headers, allowMissingColumns=True).unionByName(
-        trailers, allowMissingColumns=True
-    )
+    stitched = sliced.withColumn("_kind", F.lit(_ROW)).unionByName(trailers, allowMissingColumns=True)
+    if step_col is not None:
+        headers = slices.select(key, "_slice", F.lit(_HEADER).alias("_kind"), "_before")
+        stitched = stitched.unionByName(headers, allowMissingColumns=True)
 
     w = Window.partitionBy(key, "_slice").orderBy("_kind", *order)
     out = stitched.withColumn(next_col, F.lead(ts).over(w))
