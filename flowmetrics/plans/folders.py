@@ -1,5 +1,5 @@
 """Where jobs keep their work: a fresh folder under the cluster's shared
-checkpoint directory, and listing of committed snapshot folders."""
+checkpoint directory."""
 
 from __future__ import annotations
 
@@ -19,25 +19,3 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/flowmetrics/{job}/{uuid.uuid4().hex}"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names of sub-folders of ``path`` starting with ``prefix`` whose write
-    committed (they hold Spark's ``_SUCCESS`` marker). Works on any Hadoop
-    file system, so the same code lists local, HDFS or object-store folders."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    names = []
-    for status in fs.listStatus(p):
-        child = status.getPath()
-        if status.isDirectory() and child.getName().startswith(prefix):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-                names.append(child.getName())
-    return sorted(names)

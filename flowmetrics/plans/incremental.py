@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.operators import tickets, visits
 from flowmetrics.operators.milestones import milestones
-from flowmetrics.plans.folders import committed_children
+from flowmetrics.sources.outputs import committed_children
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
 FACTS_SCHEMA = ("issue_key string, squad string, sprint string, issue_type string, assignee_id string, "

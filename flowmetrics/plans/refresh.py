@@ -19,6 +19,7 @@ from flowmetrics.operators import changelog as cl
 from flowmetrics.operators import checks, milestones, reports, tickets, visits
 from flowmetrics.plans.folders import run_folder
 from flowmetrics.sources.csv import write_csv
+from flowmetrics.sources.outputs import check_replaceable
 from flowmetrics.sources.tables import Tables
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
@@ -50,6 +51,8 @@ def delivery_refresh(spark: SparkSession, root: str, out_dir: str,
     extracts with identical content."""
     t = Tables(spark, root)
     model = f"{out_dir.rstrip('/')}/_model"
+    for table in ("milestones", "ticket_facts"):
+        check_replaceable(spark, f"{model}/{table}")
     milestones.milestones(t.changelog, wf).write.mode("overwrite").parquet(f"{model}/milestones")
     ms = spark.read.parquet(f"{model}/milestones")
     tickets.ticket_facts_with_milestones(t.issues, ms, t.projects).select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from flowmetrics.sources.outputs import check_replaceable
 from flowmetrics.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -42,8 +43,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     size is bounded by dimension cardinalities. Large extracts keep their
     partitions: after a global ``orderBy`` the part files are range partitions
     in order, so reading them in name order gives the sorted extract.
-    A DataFrame with no rows still writes its header.
+    A DataFrame with no rows still writes its header. Only an earlier output
+    (or an absent or empty folder) is replaced.
     """
+    check_replaceable(df.sparkSession, path)
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
@@ -96,6 +99,7 @@ def ingest_csv_exports(
     for name in tables:
         typed = read_csv(spark, f"{csv_root.rstrip('/')}/{name}", SCHEMAS[name])
         target = f"{out_root.rstrip('/')}/{name}.parquet"
+        check_replaceable(spark, target)
         typed.write.mode("overwrite").parquet(target)
         counts.append(
             spark.read.schema(SCHEMAS[name]).parquet(target)

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowmetrics.operators import reports, tickets
 from flowmetrics.operators.changelog import status_rows
 from flowmetrics.operators.milestones import milestone_columns
-from flowmetrics.plans.folders import committed_children
+from flowmetrics.sources.outputs import committed_children
 from flowmetrics.sources.schemas import CHANGELOG, INCIDENTS
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 

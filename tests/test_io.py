@@ -62,3 +62,15 @@ def test_wrong_header_fails(spark, scratch):
         f.write("sprint,begin,end\r\nS1,2024-01-01T00:00:00Z,2024-01-15T00:00:00Z\r\n")
     with pytest.raises(Exception):
         read_csv(spark, path, SCHEMAS["sprints"]).collect()
+
+
+def test_never_replaces_a_foreign_folder(spark, scratch):
+    import os
+
+    target = f"{scratch}/notes"
+    os.makedirs(target)
+    with open(f"{target}/keep.txt", "w") as f:
+        f.write("made up for the test")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.createDataFrame([("a",)], "x string"), target)
+    assert open(f"{target}/keep.txt").read() == "made up for the test"
