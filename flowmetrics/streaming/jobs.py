@@ -41,6 +41,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(folder)
 
 
+def _trigger(writer, available_now: bool, interval: str):
+    """Process what has arrived and stop, or run continuously every ``interval``."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
 def _log_path(path: str) -> str:
     return f"{path.rstrip('/')}/log"
 
@@ -110,7 +115,8 @@ _MILESTONE_COLS = ["started_at", "done_at", "is_rework"]
 
 def start_incremental_milestones(changelog_stream: DataFrame, table_path: str, checkpoint: str,
                                  wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True,
-                                 on_batch=None, compact_every: int = 10) -> StreamingQuery:
+                                 on_batch=None, compact_every: int = 10,
+                                 interval: str = "1 minute") -> StreamingQuery:
     """Keep a milestone table at ``table_path`` current from the change-log stream."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -124,8 +130,7 @@ def start_incremental_milestones(changelog_stream: DataFrame, table_path: str, c
         .option("checkpointLocation", checkpoint)
         .foreachBatch(sink)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_milestones(spark: SparkSession, table_path: str) -> DataFrame:
@@ -144,7 +149,8 @@ def squad_summary_from_milestones(spark: SparkSession, table_path: str, issues:
 
 def start_squad_summary_stream(changelog_stream: DataFrame, issues: DataFrame, projects: DataFrame,
                                work_dir: str, checkpoint: str, wf: Workflow = DEFAULT_WORKFLOW,
-                               available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
+                               available_now: bool = True, compact_every: int = 10,
+                               interval: str = "1 minute") -> StreamingQuery:
     """Stream milestones into ``<work_dir>/milestones`` and, after each batch,
     rewrite the squad summary snapshot at ``<work_dir>/squad_summary``."""
     table = f"{work_dir.rstrip('/')}/milestones"
@@ -154,7 +160,7 @@ def start_squad_summary_stream(changelog_stream: DataFrame, issues: DataFrame, p
         squad_summary_from_milestones(spark, table, issues, projects).write.mode("overwrite").parquet(summary)
 
     return start_incremental_milestones(changelog_stream, table, checkpoint, wf, available_now,
-                                        on_batch=refresh, compact_every=compact_every)
+                                        on_batch=refresh, compact_every=compact_every, interval=interval)
 
 
 # Incident counts over the stream -----------------------------------------------------
@@ -163,7 +169,8 @@ INCIDENT_SCHEMA = "sprint string, project_key string, incidents bigint"
 
 
 def start_incident_counts_stream(incident_stream: DataFrame, table_path: str, checkpoint: str,
-                                 available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
+                                 available_now: bool = True, compact_every: int = 10,
+                                 interval: str = "1 minute") -> StreamingQuery:
     """Keep incidents per (sprint, project_key) current; repeated rows count again."""
     counts = incident_stream.groupBy("sprint", "project_key").agg(F.count(F.lit(1)).alias("incidents"))
     writer = (
@@ -172,8 +179,7 @@ def start_incident_counts_stream(incident_stream: DataFrame, table_path: str, ch
         .foreachBatch(partial(_upsert_batch, table_path, ["sprint", "project_key"], ["incidents"],
                               INCIDENT_SCHEMA, compact_every))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_incident_counts(spark: SparkSession, table_path: str, projects: DataFrame) -> DataFrame:
