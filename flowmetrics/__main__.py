@@ -25,6 +25,7 @@ def _reports() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run it, and return the exit status."""
     parser = argparse.ArgumentParser(prog="flowmetrics")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="model, reconcile and publish the dashboard extracts")

@@ -20,6 +20,7 @@ def roundtrip(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
 
 def squad_summary_roundtrip(spark: SparkSession, root: str, out_dir: str,
                             wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """The squad summary written to ``<out_dir>/squad_summary`` and read back."""
     t = Tables(spark, root)
     report = reports.squad_summary(tickets.ticket_facts(t.issues, t.changelog, t.projects, wf))
     return roundtrip(spark, report, f"{out_dir.rstrip('/')}/squad_summary")

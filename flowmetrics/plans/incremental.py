@@ -110,10 +110,12 @@ def _so_far(df: DataFrame, col: str, upto: int) -> DataFrame:
 
 
 def facts_store(spark: SparkSession, path: str) -> SnapshotStore:
+    """The stored ticket facts table at ``path``."""
     return SnapshotStore(spark, path, FACTS_SCHEMA)
 
 
 def visits_store(spark: SparkSession, path: str) -> SnapshotStore:
+    """The stored time-in-status visits at ``path`` (kept with each visit's start)."""
     return SnapshotStore(spark, path, VISITS_SCHEMA, stored=_VISITS_STORED)
 
 

@@ -34,6 +34,8 @@ class RefreshFailed(RuntimeError):
 
 @dataclass
 class RefreshResult:
+    """The two check rows, whether the extracts were published, and where."""
+
     checks: DataFrame
     published: bool
     extracts: dict[str, str] = field(default_factory=dict)
