@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.durations import MICROS_PER_DAY, day_index, elapsed_micros
-from flowmetrics.operators.dimensions import broadcast_dimension
 from flowmetrics.functions.rounding import (
     mean_tenths,
     percent_tenths,
     tenths_to_double,
     to_tenths,
 )
+from flowmetrics.operators.dimensions import broadcast_dimension
 
 PRIORITY_BUCKET = "Priority projects"
 OTHER_BUCKET = "Non-priority"
@@ -38,11 +38,11 @@ def _delivery_aggs() -> list:
     ]
 
 
-def _avg_cycle() -> F.Column:
+def _avg_cycle() -> Column:
     return tenths_to_double(mean_tenths(F.col("_cycle_sum"), F.col("completed"))).alias("avg_cycle_hours")
 
 
-def _rework_pct() -> F.Column:
+def _rework_pct() -> Column:
     return tenths_to_double(percent_tenths(F.col("_rework_sum"), F.col("tickets"))).alias("rework_pct")
 
 
