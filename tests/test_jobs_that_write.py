@@ -159,3 +159,18 @@ def test_time_in_status_view_splits_hot_tickets(spark, data_root):
     register_views(spark)
     assert split == rows(spark.table("time_in_status"))
     assert split == rows(time_in_status(spark.table("changelog")))
+
+
+def test_incident_stream_runs_continuously(spark, scratch):
+    df = spark.createDataFrame(fixtures.INCIDENTS, SCHEMAS["incidents"])
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    df.coalesce(1).write.mode("append").parquet(landing)
+    query = sj.start_incident_counts_stream(sj.read_stream(spark, landing, "incidents"), table, ckpt,
+                                            available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r["sprint"], r["project_key"]): r["incidents"] for r in
+           sj.read_incident_counts(spark, table, fixtures.frames(spark)["projects"]).collect()}
+    assert got[("S1", "PAY")] == 2 and sum(got.values()) == 5
