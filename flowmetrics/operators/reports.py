@@ -53,12 +53,38 @@ def delivery_summary(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def delivery_sums(facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the whole-number parts of the delivery summary: tickets,
+    completed, cycle_tenths_sum and rework_sum (0 when nothing to add).
+
+    Sums of sums give the sums of the union, so these can be kept up to date
+    by adding the change of the tickets that moved.
+    """
+    return facts.groupBy(*by).agg(*_delivery_aggs()).select(
+        *by, "tickets", "completed",
+        F.coalesce(F.col("_cycle_sum"), F.lit(0)).cast("long").alias("cycle_tenths_sum"),
+        F.coalesce(F.col("_rework_sum"), F.lit(0)).cast("long").alias("rework_sum"),
+    )
+
+
+def _slowest_first(summary: DataFrame) -> DataFrame:
+    return summary.orderBy(F.desc_nulls_last("avg_cycle_hours"), F.asc("squad"))
+
+
 def squad_summary(facts: DataFrame) -> DataFrame:
     """Per squad: tickets, mean cycle time of completed tickets, completed count
     and rework as a share of all tickets; slowest first."""
-    return delivery_summary(facts, ["squad"]).orderBy(
-        F.desc_nulls_last("avg_cycle_hours"), F.asc("squad")
-    )
+    return _slowest_first(delivery_summary(facts, ["squad"]))
+
+
+def squad_summary_from_sums(sums: DataFrame) -> DataFrame:
+    """The squad summary from per-squad ``delivery_sums``."""
+    return _slowest_first(sums.select(
+        "squad", "tickets",
+        tenths_to_double(mean_tenths(F.col("cycle_tenths_sum"), F.col("completed"))).alias("avg_cycle_hours"),
+        "completed",
+        tenths_to_double(percent_tenths(F.col("rework_sum"), F.col("tickets"))).alias("rework_pct"),
+    ))
 
 
 def squad_summary_priority(facts: DataFrame) -> DataFrame:

@@ -64,9 +64,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str | None = None) ->
 
 
 def _latest(spark: SparkSession, path: str, keys: list[str], cols: list[str], schema: str,
-            upto_batch: int | None = None) -> DataFrame:
+            upto_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
     """Latest row per key: the newest compacted snapshot, overridden by any
-    batch written after it (up to ``upto_batch`` when given)."""
+    batch written after it (up to ``upto_batch`` when given). With ``only``
+    (a frame of keys), the rows of other keys are dropped before the merge,
+    so only the rows of those keys are moved."""
     snapshots = [int(n.split("=", 1)[1]) for n in committed_children(spark, _compacted_path(path), "upto=")]
     if upto_batch is not None:
         snapshots = [b for b in snapshots if b <= upto_batch]
@@ -85,6 +87,8 @@ def _latest(spark: SparkSession, path: str, keys: list[str], cols: list[str], sc
         parts.append(log.select(*keys, *cols, "batch_id"))
     if not parts:
         return spark.createDataFrame([], schema)
+    if only is not None:
+        parts = [part.join(only, keys, "left_semi") for part in parts]
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
@@ -140,24 +144,83 @@ def read_milestones(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Squad summary over the stream ---------------------------------------------------------
 
+SQUAD_SUMS_SCHEMA = "squad string, tickets bigint, completed bigint, cycle_tenths_sum bigint, rework_sum bigint"
+_SUMS = ["tickets", "completed", "cycle_tenths_sum", "rework_sum"]
+
+
 def squad_summary_from_milestones(spark: SparkSession, table_path: str, issues: DataFrame,
                                   projects: DataFrame) -> DataFrame:
-    """The squad summary from the streamed milestones and the static ticket table."""
+    """The squad summary recomputed from the streamed milestones and the ticket table."""
     facts = tickets.ticket_facts_with_milestones(issues, read_milestones(spark, table_path), projects)
     return reports.squad_summary(facts)
 
 
+def _squad_sums(issues: DataFrame, ms: DataFrame, projects: DataFrame) -> DataFrame:
+    return reports.delivery_sums(tickets.ticket_facts_with_milestones(issues, ms, projects), ["squad"])
+
+
+def _sums_folder(sums_path: str, batch_id: int) -> str:
+    return f"{sums_path.rstrip('/')}/batch_id={batch_id:012d}"
+
+
+def squad_sums_after_batch(spark: SparkSession, table_path: str, sums_path: str, batch_id: int,
+                           issues: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per-squad delivery sums once batch ``batch_id`` of milestones is in.
+
+    The sums after the batch before, plus, for the tickets this batch touched,
+    their contribution with the new milestones minus the one with the old. The
+    sums are whole numbers, so the result equals a full recompute; only the
+    touched tickets' rows are joined and moved. Without the sums of the batch
+    before (first batch, or a new sums folder) it recomputes them once from
+    the milestone table.
+    """
+    new = spark.read.schema(MILESTONE_SCHEMA).parquet(f"{_log_path(table_path)}/batch_id={batch_id:012d}")
+    keys = new.select("issue_key")
+    old = _latest(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA,
+                  upto_batch=batch_id - 1, only=keys)
+    touched = issues.join(keys, "issue_key", "left_semi")
+    before = f"batch_id={batch_id - 1:012d}"
+    if batch_id > 0 and before in committed_children(spark, sums_path, "batch_id="):
+        prev = spark.read.schema(SQUAD_SUMS_SCHEMA).parquet(_sums_folder(sums_path, batch_id - 1))
+    else:
+        earlier = _latest(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA,
+                          upto_batch=batch_id - 1)
+        prev = _squad_sums(issues, earlier, projects)
+    removed = _squad_sums(touched, old, projects).select("squad", *[(-F.col(c)).alias(c) for c in _SUMS])
+    parts = prev.unionByName(_squad_sums(touched, new, projects)).unionByName(removed)
+    return parts.groupBy("squad").agg(*[F.sum(c).cast("long").alias(c) for c in _SUMS])
+
+
+def read_squad_summary(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The squad summary from the newest committed per-squad sums of the stream."""
+    sums_path = f"{work_dir.rstrip('/')}/squad_sums"
+    done = committed_children(spark, sums_path, "batch_id=")
+    if done:
+        sums = spark.read.schema(SQUAD_SUMS_SCHEMA).parquet(f"{sums_path}/{done[-1]}")
+    else:
+        sums = spark.createDataFrame([], SQUAD_SUMS_SCHEMA)
+    return reports.squad_summary_from_sums(sums)
+
+
 def start_squad_summary_stream(changelog_stream: DataFrame, issues: DataFrame, projects: DataFrame,
                                work_dir: str, checkpoint: str, wf: Workflow = DEFAULT_WORKFLOW,
                                available_now: bool = True, compact_every: int = 10,
                                interval: str = "1 minute") -> StreamingQuery:
     """Stream milestones into ``<work_dir>/milestones`` and, after each batch,
-    rewrite the squad summary snapshot at ``<work_dir>/squad_summary``."""
+    write the per-squad sums to ``<work_dir>/squad_sums/batch_id=N``.
+
+    Each batch's sums derive from the batch before and the batch's own tickets
+    (``squad_sums_after_batch``), so a replayed batch writes the same folder
+    again. ``issues`` and ``projects`` are the fixed side of the job: when they
+    change, start over with a new ``work_dir``. ``read_squad_summary`` gives
+    the report.
+    """
     table = f"{work_dir.rstrip('/')}/milestones"
-    summary = f"{work_dir.rstrip('/')}/squad_summary"
+    sums_path = f"{work_dir.rstrip('/')}/squad_sums"
 
     def refresh(spark: SparkSession, batch_id: int) -> None:
-        squad_summary_from_milestones(spark, table, issues, projects).write.mode("overwrite").parquet(summary)
+        squad_sums_after_batch(spark, table, sums_path, batch_id, issues, projects).write.mode(
+            "overwrite").parquet(_sums_folder(sums_path, batch_id))
 
     return start_incremental_milestones(changelog_stream, table, checkpoint, wf, available_now,
                                         on_batch=refresh, compact_every=compact_every, interval=interval)

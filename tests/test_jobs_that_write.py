@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowmetrics.operators import milestones as ms_ops
-from flowmetrics.operators import ticket_facts, time_in_status
+from flowmetrics.operators import squad_summary, ticket_facts, time_in_status
 from flowmetrics.plans import incremental as inc
 from flowmetrics.plans.refresh import EXTRACTS, RefreshFailed, delivery_refresh
 from flowmetrics.plans.views import register_views, view_statements
@@ -110,6 +110,28 @@ def test_milestone_stream_resumes_to_batch_result(spark, scratch):
     assert rows(sj.read_milestones(spark, table)) == rows(expected)
 
 
+def test_squad_summary_stream_adds_changes_to_batch_result(spark, scratch):
+    log = _arrivals(spark)
+    tables = fixtures.frames(spark)
+    landing, work, ckpt = f"{scratch}/landing", f"{scratch}/work", f"{scratch}/ckpt"
+    cut = F.col("ingested_at") <= F.lit(fixtures.at(12))
+    log.where(cut).coalesce(1).write.mode("append").parquet(landing)
+    sj.start_squad_summary_stream(sj.read_stream(spark, landing, "changelog", 1), tables["issues"],
+                                  tables["projects"], work, ckpt, compact_every=1).awaitTermination()
+    # Late rows change tickets already counted in the first run.
+    log.where(~cut).coalesce(1).write.mode("append").parquet(landing)
+    sj.start_squad_summary_stream(sj.read_stream(spark, landing, "changelog", 1), tables["issues"],
+                                  tables["projects"], work, ckpt, compact_every=2).awaitTermination()
+    expected = squad_summary(ticket_facts(tables["issues"], log, tables["projects"]))
+    assert rows(sj.read_squad_summary(spark, work)) == rows(expected)
+    sums = sorted(glob.glob(f"{work}/squad_sums/batch_id=*/_SUCCESS"))
+    assert len(sums) >= 2
+    last = int(sums[-1].split("batch_id=")[1].split("/")[0])
+    again = sj.squad_sums_after_batch(spark, f"{work}/milestones", f"{work}/squad_sums", last,
+                                      tables["issues"], tables["projects"])
+    assert rows(again) == rows(spark.read.parquet(f"{work}/squad_sums/batch_id={last:012d}"))
+
+
 def test_incident_stream_counts_repeats(spark, scratch):
     inc_rows = fixtures.INCIDENTS + [fixtures.INCIDENTS[0], ("INC9", None, None, None, fixtures.at(1))]
     df = spark.createDataFrame(inc_rows, SCHEMAS["incidents"])
