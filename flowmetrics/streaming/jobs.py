@@ -168,17 +168,28 @@ def squad_sums_after_batch(spark: SparkSession, table_path: str, sums_path: str,
     """Per-squad delivery sums once batch ``batch_id`` of milestones is in.
 
     The sums after the batch before, plus, for the tickets this batch touched,
-    their contribution with the new milestones minus the one with the old. The
-    sums are whole numbers, so the result equals a full recompute; only the
-    touched tickets' rows are joined and moved. Without the sums of the batch
-    before (first batch, or a new sums folder) it recomputes them once from
-    the milestone table.
+    their contribution with the new milestones minus the one with the old:
+    both milestone rows go through one fact join, signed +1 and -1. The sums
+    are whole numbers, so the result equals a full recompute; only the touched
+    tickets' rows are joined and moved. Without the sums of the batch before
+    (first batch, or a new sums folder) it recomputes them once from the
+    milestone table.
     """
     new = spark.read.schema(MILESTONE_SCHEMA).parquet(f"{_log_path(table_path)}/batch_id={batch_id:012d}")
-    keys = new.select("issue_key")
     old = _latest(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA,
-                  upto_batch=batch_id - 1, only=keys)
-    touched = issues.join(keys, "issue_key", "left_semi")
+                  upto_batch=batch_id - 1, only=new.select("issue_key"))
+    signed = new.withColumn("_sign", F.lit(1).cast("long")).unionByName(
+        old.withColumn("_sign", F.lit(-1).cast("long")))
+    # Tickets without history get no signed row (NULL sign) and no change.
+    facts = tickets.ticket_facts_with_milestones(issues, signed, projects, extra=("_sign",)).where(
+        F.col("_sign").isNotNull())
+    sign = F.col("_sign")
+    change = facts.groupBy("squad").agg(
+        F.lit(0).cast("long").alias("tickets"),
+        F.sum(F.when(F.col("cycle_tenths").isNotNull(), sign).otherwise(0)).alias("completed"),
+        F.sum(sign * F.coalesce(F.col("cycle_tenths"), F.lit(0))).alias("cycle_tenths_sum"),
+        F.sum(sign * F.col("is_rework")).alias("rework_sum"),
+    )
     before = f"batch_id={batch_id - 1:012d}"
     if batch_id > 0 and before in committed_children(spark, sums_path, "batch_id="):
         prev = spark.read.schema(SQUAD_SUMS_SCHEMA).parquet(_sums_folder(sums_path, batch_id - 1))
@@ -186,9 +197,7 @@ def squad_sums_after_batch(spark: SparkSession, table_path: str, sums_path: str,
         earlier = _latest(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA,
                           upto_batch=batch_id - 1)
         prev = _squad_sums(issues, earlier, projects)
-    removed = _squad_sums(touched, old, projects).select("squad", *[(-F.col(c)).alias(c) for c in _SUMS])
-    parts = prev.unionByName(_squad_sums(touched, new, projects)).unionByName(removed)
-    return parts.groupBy("squad").agg(*[F.sum(c).cast("long").alias(c) for c in _SUMS])
+    return prev.unionByName(change).groupBy("squad").agg(*[F.sum(c).cast("long").alias(c) for c in _SUMS])
 
 
 def read_squad_summary(spark: SparkSession, work_dir: str) -> DataFrame:
