@@ -1,5 +1,5 @@
-"""Output folders on any Hadoop file system: which writes committed, and which
-folders a job may replace."""
+"""Output folders on any Hadoop file system: which writes committed, which
+folders a job may replace, and removal of a job's own superseded outputs."""
 
 from __future__ import annotations
 
@@ -39,3 +39,11 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
                                  or len(fs.listStatus(p)) == 0):
         return
     raise FileExistsError(f"{path} exists and is not an earlier output of this library; not replacing it")
+
+
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Remove a committed output folder. Callers pass only folders that they
+    wrote themselves earlier in the same run."""
+    jvm, p, fs = _fs(spark, path)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+        fs.delete(p, True)

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowmetrics.operators import reports, tickets
 from flowmetrics.operators.changelog import status_rows
 from flowmetrics.operators.milestones import milestone_columns
-from flowmetrics.sources.outputs import committed_children
+from flowmetrics.sources.outputs import committed_children, remove_own_output
 from flowmetrics.sources.schemas import CHANGELOG, INCIDENTS
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
@@ -220,16 +220,22 @@ def start_squad_summary_stream(changelog_stream: DataFrame, issues: DataFrame, p
 
     Each batch's sums derive from the batch before and the batch's own tickets
     (``squad_sums_after_batch``), so a replayed batch writes the same folder
-    again. ``issues`` and ``projects`` are the fixed side of the job: when they
-    change, start over with a new ``work_dir``. ``read_squad_summary`` gives
-    the report.
+    again. Folders this run wrote are removed once two newer ones exist, so a
+    reader or a replay always finds the batch before. ``issues`` and
+    ``projects`` are the fixed side of the job: when they change, start over
+    with a new ``work_dir``. ``read_squad_summary`` gives the report.
     """
     table = f"{work_dir.rstrip('/')}/milestones"
     sums_path = f"{work_dir.rstrip('/')}/squad_sums"
+    written: list[int] = []
 
     def refresh(spark: SparkSession, batch_id: int) -> None:
         squad_sums_after_batch(spark, table, sums_path, batch_id, issues, projects).write.mode(
             "overwrite").parquet(_sums_folder(sums_path, batch_id))
+        written.append(batch_id)
+        for done in [b for b in written if b < batch_id - 1]:
+            remove_own_output(spark, _sums_folder(sums_path, done))
+            written.remove(done)
 
     return start_incremental_milestones(changelog_stream, table, checkpoint, wf, available_now,
                                         on_batch=refresh, compact_every=compact_every, interval=interval)

@@ -118,15 +118,18 @@ def test_squad_summary_stream_adds_changes_to_batch_result(spark, scratch):
     log.where(cut).coalesce(1).write.mode("append").parquet(landing)
     sj.start_squad_summary_stream(sj.read_stream(spark, landing, "changelog", 1), tables["issues"],
                                   tables["projects"], work, ckpt, compact_every=1).awaitTermination()
-    # Late rows change tickets already counted in the first run.
-    log.where(~cut).coalesce(1).write.mode("append").parquet(landing)
+    # Late rows change tickets already counted in the first run; they land in
+    # three files, one batch each.
+    for part in ("issue_key = 'PAY-2'", "issue_key = 'WEB-2'", "issue_key NOT IN ('PAY-2', 'WEB-2')"):
+        log.where(~cut).where(part).coalesce(1).write.mode("append").parquet(landing)
     sj.start_squad_summary_stream(sj.read_stream(spark, landing, "changelog", 1), tables["issues"],
                                   tables["projects"], work, ckpt, compact_every=2).awaitTermination()
     expected = squad_summary(ticket_facts(tables["issues"], log, tables["projects"]))
     assert rows(sj.read_squad_summary(spark, work)) == rows(expected)
     sums = sorted(glob.glob(f"{work}/squad_sums/batch_id=*/_SUCCESS"))
-    assert len(sums) >= 2
-    last = int(sums[-1].split("batch_id=")[1].split("/")[0])
+    # The first run's folder stays; the second keeps its newest two of three.
+    assert [int(p.split("batch_id=")[1].split("/")[0]) for p in sums] == [0, 2, 3]
+    last = 3
     again = sj.squad_sums_after_batch(spark, f"{work}/milestones", f"{work}/squad_sums", last,
                                       tables["issues"], tables["projects"])
     assert rows(again) == rows(spark.read.parquet(f"{work}/squad_sums/batch_id={last:012d}"))
