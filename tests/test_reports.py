@@ -23,6 +23,7 @@ from flowmetrics.operators import (
     unmatched_projects,
     weekly_throughput,
 )
+from flowmetrics.operators.reports import delivery_sums, squad_summary_from_sums
 from flowmetrics.sources.schemas import SCHEMAS
 
 import fixtures
@@ -47,6 +48,16 @@ def test_squad_summary_slowest_first(facts):
         ("Payments", 5, 21.3, 3, 20.0), ("Operations", 1, 6.0, 1, 0.0), ("Website", 4, -0.9, 2, 0.0)]
 
 
+def test_squad_summary_from_its_sums(spark, facts):
+    # Extra made-up rows: a squad with no completed ticket and a NULL squad.
+    extra = spark.createDataFrame(
+        [("X-1", "Idle", None, 0), ("X-2", None, 12.5, 1), ("X-3", None, None, 0)],
+        "issue_key string, squad string, cycle_time_hours double, is_rework int")
+    more = facts.select("issue_key", "squad", "cycle_time_hours", "is_rework").unionByName(extra)
+    assert rows(squad_summary_from_sums(delivery_sums(more, ["squad"]))) == rows(squad_summary(more))
+    assert ("Idle", 1, None, 0, 0.0) in rows(squad_summary(more))
+
+
 def test_status_bottleneck(sample):
     assert rows(status_bottleneck(closed_visits(sample["changelog"]))) == [
         ("In Review", 15.7, 3), ("Staging", 4.7, 9), ("Done", 1.7, 3)]
