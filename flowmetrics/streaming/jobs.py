@@ -54,15 +54,6 @@ def _compacted_path(path: str) -> str:
     return f"{path.rstrip('/')}/compacted"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def _latest(spark: SparkSession, path: str, keys: list[str], cols: list[str], schema: str,
             upto_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
     """Latest row per key: the newest compacted snapshot, overridden by any
@@ -77,14 +68,15 @@ def _latest(spark: SparkSession, path: str, keys: list[str], cols: list[str], sc
     if base_batch is not None:
         base = spark.read.schema(schema).parquet(f"{_compacted_path(path)}/upto={base_batch:012d}")
         parts.append(base.withColumn("batch_id", F.lit(base_batch).cast("long")))
-    log = _read_or_empty(spark, _log_path(path))
-    if log is not None:
-        log = log.withColumn("batch_id", F.col("batch_id").cast("long"))
-        if base_batch is not None:
-            log = log.where(F.col("batch_id") > base_batch)
-        if upto_batch is not None:
-            log = log.where(F.col("batch_id") <= upto_batch)
-        parts.append(log.select(*keys, *cols, "batch_id"))
+    # Only the committed batches after the snapshot are listed and read, so
+    # the work of a read does not grow with the number of past batches.
+    batches = [int(n.split("=", 1)[1]) for n in committed_children(spark, _log_path(path), "batch_id=")]
+    batches = [b for b in batches
+               if (base_batch is None or b > base_batch) and (upto_batch is None or b <= upto_batch)]
+    if batches:
+        log = spark.read.schema(schema).option("basePath", _log_path(path)).parquet(
+            *[f"{_log_path(path)}/batch_id={b:012d}" for b in batches])
+        parts.append(log.select(*keys, *cols, F.col("batch_id").cast("long").alias("batch_id")))
     if not parts:
         return spark.createDataFrame([], schema)
     if only is not None:
