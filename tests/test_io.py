@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from flowmetrics.sources.csv import ingest_csv_exports, read_csv, write_csv
+from flowmetrics.sources.outputs import remove_own_output
 from flowmetrics.sources.schemas import SCHEMAS
 
 import fixtures
@@ -74,3 +77,16 @@ def test_never_replaces_a_foreign_folder(spark, scratch):
     with pytest.raises(FileExistsError):
         write_csv(spark.createDataFrame([("a",)], "x string"), target)
     assert open(f"{target}/keep.txt").read() == "made up for the test"
+
+
+def test_removal_leaves_a_folder_without_a_commit_marker(spark, scratch):
+    foreign = os.path.join(scratch, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as fh:
+        fh.write("kept\n")
+    remove_own_output(spark, foreign)
+    assert os.path.exists(os.path.join(foreign, "notes.txt"))
+    ours = os.path.join(scratch, "ours")
+    spark.range(3).write.parquet(ours)
+    remove_own_output(spark, ours)
+    assert not os.path.exists(ours)
