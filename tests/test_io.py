@@ -1,4 +1,5 @@
-"""CSV extracts round-trip exactly; malformed exports fail the load."""
+"""CSV extracts round-trip exactly; malformed exports fail the load; jobs replace
+or remove only folders that Spark committed."""
 
 from __future__ import annotations
 
