@@ -7,7 +7,7 @@ chosen from the window's own content, so equal windows always meet. Neighbouring
 suffixes under one anchor travel as one row, about one row per 40 bytes:
 
 1. Rows equal in everything they cover are copies; all but the earliest are
-   repeated as a whole. Anchors with a single row left are done.
+   repeated as a whole, first within a batch of documents, then over all. Anchors with a single row left are done.
 2. Where one anchor has rows that differ, at the edges of copied passages, the
    rows' bytes are fetched and the passes go on, eight bytes a digit, dropping
    suffixes that have become unique after every pass.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowmetrics.llm.hashing import byte_codes, text_bytes, winnowed_runs
+from flowmetrics.llm.hashing import byte_codes, mix, text_bytes, winnowed_runs
 from flowmetrics.llm.storage import stored
 
 #: Bytes of window content sorted at once; a larger anchor group is sorted whole.
@@ -32,17 +32,41 @@ def _longs(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
 
 
+def _settle_copies(doc, start, suffixes, anchor, content):
+    """Pull out the rows that copy an earlier row of the same batch, neighbours
+    joined, so that a very common text sends few rows to its anchors' tasks."""
+    order = np.lexsort((start, doc, content, anchor))
+    doc, start, suffixes, anchor, content = (x[order] for x in (doc, start, suffixes, anchor, content))
+    first = np.r_[True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])]
+    leader = np.flatnonzero(first)[np.cumsum(first) - 1]
+    copy = (doc != doc[leader]) | (start != start[leader])
+    order = np.lexsort((start[copy], doc[copy]))
+    at, begin, length = (x[copy][order] for x in (doc, start, suffixes))
+    apart = np.r_[True, (at[1:] != at[:-1]) | (begin[1:] != begin[:-1] + length[:-1])][: len(at)]
+    length = np.bincount(np.cumsum(apart) - 1, length, minlength=0).astype(np.int64)
+    at, begin = at[apart], begin[apart]
+    spread = mix(at.astype(np.uint64) * np.uint64(31) + begin.astype(np.uint64))
+    return [np.concatenate(x) for x in (
+        (doc[~copy], at), (start[~copy], begin), (suffixes[~copy], length), (anchor[~copy], spread),
+        (content[~copy], np.zeros(len(at), np.uint64)), (np.zeros((~copy).sum(), bool), np.ones(len(at), bool)))]
+
+
 def _suffix_runs(window: int):
     def runs(batches):
         for batch in batches:
             ids = _longs(batch.column(0))
             data, offsets = text_bytes(batch.column(1))
-            for doc, start, count, anchor, content in winnowed_runs(
-                    byte_codes(data), offsets, window, max(8, window // 4)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[doc]), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int16)),
-                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                    names=["doc", "start", "suffixes", "anchor", "content"])
+            found = list(winnowed_runs(byte_codes(data), offsets, window, max(8, window // 4)))
+            if not found:
+                continue
+            doc, start, count, anchor, content = map(np.concatenate, zip(*found))
+            if not len(doc):
+                continue
+            doc, start, count, anchor, content, copy = _settle_copies(ids[doc], start, count, anchor, content)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
+                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(copy)],
+                names=["doc", "start", "suffixes", "anchor", "content", "copy"])
 
     return runs
 
@@ -51,18 +75,21 @@ def _first_digit(batches):
     """Over rows sorted by anchor, content and position: copies of an earlier row
     (``open`` false) and rows whose anchor has other content too (``open`` true).
     Carries one row from batch to batch, however large a group is."""
-    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("suffixes", pa.int16()),
+    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("suffixes", pa.int32()),
                         ("anchor", pa.int64()), ("open", pa.bool_())])
 
     def out(rows, picked, is_open):
         doc, start, suffixes, anchor, _ = (x[picked] for x in rows)
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(suffixes.astype(np.int16)),
+            [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(suffixes.astype(np.int32)),
              pa.array(anchor), pa.array(np.full(len(doc), is_open))], schema=schema)
 
     held, held_open = None, False
     for batch in batches:
         rows = [_longs(batch.column(i)) for i in range(5)]
+        settled = batch.column(5).to_numpy(zero_copy_only=False)
+        yield out(rows, settled, False)
+        rows = [x[~settled] for x in rows]
         if not len(rows[0]):
             continue
         if held is not None:
@@ -142,13 +169,13 @@ def _radix_passes(doc, start, suffixes, anchor, pieces: list[bytes], window: int
 
 
 def _later_digits(window: int):
-    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("suffixes", pa.int16())])
+    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("suffixes", pa.int32())])
 
     def sort_groups(table: pa.Table):
         columns = [_longs(table.column(x).combine_chunks()) for x in ("doc", "start", "suffixes", "anchor")]
         doc, start, count = _radix_passes(*columns, table.column("piece").to_pylist(), window)
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int16))], schema=schema)
+            [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))], schema=schema)
 
     def passes(batches):
         waiting = []
@@ -183,8 +210,8 @@ def _without(window: int):
                 if not len(own):
                     kept.append(text), removed.append(0), spans.append(0)
                     continue
-                begin = own >> 16
-                reach = np.maximum.accumulate(begin + (own & 0xFFFF) + window - 1)
+                begin = own >> 32
+                reach = np.maximum.accumulate(begin + (own & 0xFFFFFFFF) + window - 1)
                 apart = np.r_[True, begin[1:] > reach[:-1]]
                 lefts, rights = begin[apart], reach[np.r_[apart[1:], True]]
                 keep = zip([0, *rights.tolist()], [*lefts.tolist(), len(text)])
@@ -215,19 +242,19 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str = "
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     present = texts.where("doc IS NOT NULL")
     runs = present.mapInArrow(_suffix_runs(window),
-                              "doc long, start int, suffixes short, anchor long, content long")
+                              "doc long, start int, suffixes int, anchor long, content long, copy boolean")
     first = stored(
         runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "start")
-        .mapInArrow(_first_digit, "doc long, start int, suffixes short, anchor long, open boolean"),
+        .mapInArrow(_first_digit, "doc long, start int, suffixes int, anchor long, open boolean"),
         "repeated_suffixes")
     marks = first.where("open").groupBy("doc").agg(F.collect_list(F.struct("start", "suffixes", "anchor")).alias("marks"))
     edges = (present.join(marks, "doc")
-             .mapInArrow(_pieces(window), "doc long, start int, suffixes short, anchor long, piece binary")
+             .mapInArrow(_pieces(window), "doc long, start int, suffixes int, anchor long, piece binary")
              .repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_later_digits(window), "doc long, start int, suffixes short"))
+             .mapInArrow(_later_digits(window), "doc long, start int, suffixes int"))
     repeats = (first.where("NOT open").select("doc", "start", "suffixes").unionByName(edges)
                .groupBy("doc")
-               .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 16) + F.col("suffixes")).alias("marks")))
+               .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("suffixes")).alias("marks")))
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
     rows = docs.select(others.alias("document"), F.col(id_column).cast("long").alias("doc"),
                        F.col(text_column).alias("text"))
