@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmetrics.llm.minhash_dedup import near_duplicates
+from flowmetrics.llm.substring_dedup import remove_repeated_passages
 from flowmetrics.llm.suffix_dedup import remove_repeated_bytes
 
 
@@ -18,3 +20,16 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return remove_repeated_bytes(docs, window=100).select(
         "document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document once passages of 35 words that occur
+    anywhere else are removed."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs, window=35).select(
+        "document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their five-word shingles."""
+    return near_duplicates(_table(spark, root, "documents").select("doc_id", "text"), percent=85, width=5)

@@ -21,91 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowmetrics.llm.hashing import byte_codes, mix, text_bytes, winnowed_runs
+from flowmetrics.llm.anchors import anchored_runs, longs, meet_at_anchors
+from flowmetrics.llm.hashing import byte_codes, text_bytes
 from flowmetrics.llm.storage import stored
 
 #: Bytes of window content sorted at once; a larger anchor group is sorted whole.
 _SORT_BYTES = 8 << 20
 
 
-def _longs(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-
-
-def _settle_copies(doc, start, suffixes, anchor, content):
-    """Pull out the rows that copy an earlier row of the same batch, neighbours
-    joined, so that a very common text sends few rows to its anchors' tasks."""
-    order = np.lexsort((start, doc, content, anchor))
-    doc, start, suffixes, anchor, content = (x[order] for x in (doc, start, suffixes, anchor, content))
-    first = np.r_[True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])]
-    leader = np.flatnonzero(first)[np.cumsum(first) - 1]
-    copy = (doc != doc[leader]) | (start != start[leader])
-    order = np.lexsort((start[copy], doc[copy]))
-    at, begin, length = (x[copy][order] for x in (doc, start, suffixes))
-    apart = np.r_[True, (at[1:] != at[:-1]) | (begin[1:] != begin[:-1] + length[:-1])][: len(at)]
-    length = np.bincount(np.cumsum(apart) - 1, length, minlength=0).astype(np.int64)
-    at, begin = at[apart], begin[apart]
-    spread = mix(at.astype(np.uint64) * np.uint64(31) + begin.astype(np.uint64))
-    return [np.concatenate(x) for x in (
-        (doc[~copy], at), (start[~copy], begin), (suffixes[~copy], length), (anchor[~copy], spread),
-        (content[~copy], np.zeros(len(at), np.uint64)), (np.zeros((~copy).sum(), bool), np.ones(len(at), bool)))]
-
-
-def _suffix_runs(window: int):
-    def runs(batches):
-        for batch in batches:
-            ids = _longs(batch.column(0))
-            data, offsets = text_bytes(batch.column(1))
-            found = list(winnowed_runs(byte_codes(data), offsets, window, max(8, window // 4)))
-            if not found:
-                continue
-            doc, start, count, anchor, content = map(np.concatenate, zip(*found))
-            if not len(doc):
-                continue
-            doc, start, count, anchor, content, copy = _settle_copies(ids[doc], start, count, anchor, content)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
-                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(copy)],
-                names=["doc", "start", "suffixes", "anchor", "content", "copy"])
-
-    return runs
-
-
-def _first_digit(batches):
-    """Over rows sorted by anchor, content and position: copies of an earlier row
-    (``open`` false) and rows whose anchor has other content too (``open`` true).
-    Carries one row from batch to batch, however large a group is."""
-    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("suffixes", pa.int32()),
-                        ("anchor", pa.int64()), ("open", pa.bool_())])
-
-    def out(rows, picked, is_open):
-        doc, start, suffixes, anchor, _ = (x[picked] for x in rows)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(suffixes.astype(np.int32)),
-             pa.array(anchor), pa.array(np.full(len(doc), is_open))], schema=schema)
-
-    held, held_open = None, False
-    for batch in batches:
-        rows = [_longs(batch.column(i)) for i in range(5)]
-        settled = batch.column(5).to_numpy(zero_copy_only=False)
-        yield out(rows, settled, False)
-        rows = [x[~settled] for x in rows]
-        if not len(rows[0]):
-            continue
-        if held is not None:
-            rows = [np.concatenate([h, r]) for h, r in zip(held, rows)]
-        doc, start, _, anchor, content = rows
-        same_anchor = anchor[1:] == anchor[:-1]
-        first = np.r_[True, ~(same_anchor & (content[1:] == content[:-1]))]
-        firsts = np.flatnonzero(first)
-        leader = firsts[np.cumsum(first) - 1]
-        yield out(rows, (doc != doc[leader]) | (start != start[leader]), False)
-        meets = anchor[firsts[1:]] == anchor[firsts[:-1]]
-        is_open = np.r_[held_open, meets] | np.r_[meets, False]
-        yield out(rows, firsts[:-1][is_open[:-1]], True)
-        held, held_open = [x[firsts[-1:]] for x in rows], bool(is_open[-1])
-    if held_open:
-        yield out(held, np.array([0]), True)
+def _bytes_end_to_end(texts: pa.Array):
+    data, offsets = text_bytes(texts)
+    return byte_codes(data), offsets
 
 
 def _pieces(window: int):
@@ -116,18 +42,18 @@ def _pieces(window: int):
             marks = batch.column("marks")
             counts = marks.value_lengths().to_numpy(zero_copy_only=False)
             flat = marks.flatten()
-            start, suffixes = _longs(flat.field("start")), _longs(flat.field("suffixes"))
+            start, suffixes = longs(flat.field("start")), longs(flat.field("windows"))
             begin = np.repeat(offsets[:-1], counts) + start
             raw = data.tobytes()
-            ids = np.repeat(_longs(batch.column("doc")), counts)
+            ids = np.repeat(longs(batch.column("doc")), counts)
             for at in range(0, len(start), 20_000):
                 part = slice(at, at + 20_000)
                 ends = begin[part] + suffixes[part] + window - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[part]), flat.field("start")[part], flat.field("suffixes")[part],
+                    [pa.array(ids[part]), flat.field("start")[part], flat.field("windows")[part],
                      flat.field("anchor")[part],
                      pa.array([raw[a:b] for a, b in zip(begin[part].tolist(), ends.tolist())], pa.binary())],
-                    names=["doc", "start", "suffixes", "anchor", "piece"])
+                    names=["doc", "start", "windows", "anchor", "piece"])
 
     return pieces
 
@@ -169,10 +95,10 @@ def _radix_passes(doc, start, suffixes, anchor, pieces: list[bytes], window: int
 
 
 def _later_digits(window: int):
-    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("suffixes", pa.int32())])
+    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())])
 
     def sort_groups(table: pa.Table):
-        columns = [_longs(table.column(x).combine_chunks()) for x in ("doc", "start", "suffixes", "anchor")]
+        columns = [longs(table.column(x).combine_chunks()) for x in ("doc", "start", "windows", "anchor")]
         doc, start, count = _radix_passes(*columns, table.column("piece").to_pylist(), window)
         return pa.RecordBatch.from_arrays(
             [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))], schema=schema)
@@ -184,7 +110,7 @@ def _later_digits(window: int):
             if sum(x.nbytes for x in waiting) < _SORT_BYTES:
                 continue
             table = pa.Table.from_batches(waiting)
-            anchors = _longs(table.column("anchor").combine_chunks())
+            anchors = longs(table.column("anchor").combine_chunks())
             cut = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
             if cut:
                 yield sort_groups(table.slice(0, cut))
@@ -202,7 +128,7 @@ def _without(window: int):
             data, offsets = text_bytes(batch.column("text"))
             marks, raw = batch.column("marks"), data.tobytes()
             ends = np.cumsum(marks.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            flat = _longs(marks.flatten())
+            flat = longs(marks.flatten())
             kept, removed, spans = [], [], []
             for i in range(len(batch)):
                 text = raw[offsets[i] : offsets[i + 1]]
@@ -241,20 +167,16 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str = "
         raise ValueError("window must be at least 16 bytes")
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     present = texts.where("doc IS NOT NULL")
-    runs = present.mapInArrow(_suffix_runs(window),
-                              "doc long, start int, suffixes int, anchor long, content long, copy boolean")
-    first = stored(
-        runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "start")
-        .mapInArrow(_first_digit, "doc long, start int, suffixes int, anchor long, open boolean"),
-        "repeated_suffixes")
-    marks = first.where("open").groupBy("doc").agg(F.collect_list(F.struct("start", "suffixes", "anchor")).alias("marks"))
+    runs = anchored_runs(present, _bytes_end_to_end, window, max(8, window // 4))
+    first = stored(meet_at_anchors(runs), "repeated_suffixes")
+    marks = first.where("open").groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("marks"))
     edges = (present.join(marks, "doc")
-             .mapInArrow(_pieces(window), "doc long, start int, suffixes int, anchor long, piece binary")
+             .mapInArrow(_pieces(window), "doc long, start int, windows int, anchor long, piece binary")
              .repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_later_digits(window), "doc long, start int, suffixes int"))
-    repeats = (first.where("NOT open").select("doc", "start", "suffixes").unionByName(edges)
+             .mapInArrow(_later_digits(window), "doc long, start int, windows int"))
+    repeats = (first.where("repeated").select("doc", "start", "windows").unionByName(edges)
                .groupBy("doc")
-               .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("suffixes")).alias("marks")))
+               .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows")).alias("marks")))
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
     rows = docs.select(others.alias("document"), F.col(id_column).cast("long").alias("doc"),
                        F.col(text_column).alias("text"))
