@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.minhash_dedup import near_duplicates
+from flowmetrics.llm.packing import pack_documents
+from flowmetrics.llm.quality import judge_quality
 from flowmetrics.llm.substring_dedup import remove_repeated_passages
 from flowmetrics.llm.suffix_dedup import remove_repeated_bytes
 
@@ -33,3 +35,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return near_duplicates(_table(spark, root, "documents").select("doc_id", "text"), percent=85, width=5)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are fit for training, judged without hand labels."""
+    return judge_quality(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The training sequence, and the place in it, of every document."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "source")
+    return pack_documents(docs, capacity=2048).drop("text")

@@ -121,7 +121,7 @@ def _later_digits(window: int):
     return passes
 
 
-def _without(window: int):
+def _without(window: int, as_text: bool):
     """Cut every byte covered by a repeated window out of the texts."""
     def cut(batches):
         for batch in batches:
@@ -144,7 +144,8 @@ def _without(window: int):
                 kept.append(b"".join(text[a:b] for a, b in keep))
                 removed.append(len(text) - len(kept[-1])), spans.append(len(lefts))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("document"), pa.array(kept, pa.binary()), pa.array(np.diff(offsets)),
+                [batch.column("document"),
+                 pa.array([x.decode("utf-8", "ignore") for x in kept]) if as_text else pa.array(kept, pa.binary()), pa.array(np.diff(offsets)),
                  pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
                 names=["document", "kept", "n_bytes", "n_removed", "n_spans"])
 
@@ -152,13 +153,13 @@ def _without(window: int):
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
+                          text_column: str = "text", as_text: bool = False) -> DataFrame:
     """Remove every byte covered by a ``window``-byte string that also starts
     earlier: in a document of smaller id, or earlier in the same document.
 
     Returns one row per input row: ``document`` (its other columns as a struct,
-    so their names cannot clash), ``kept`` (the remaining bytes), ``n_bytes``,
-    ``n_removed`` and ``n_spans`` (maximal removed stretches). Ids are integers.
+    so their names cannot clash), ``kept`` (the remaining bytes, or with
+    ``as_text`` a string without the characters that were cut in two), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed stretches). Ids are integers.
     A null text counts as empty; texts shorter than the window stay whole; rows
     that repeat an id and its text get the same result and do not repeat each
     other; a row without an id takes no part and stays whole.
@@ -180,7 +181,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str = "
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
     rows = docs.select(others.alias("document"), F.col(id_column).cast("long").alias("doc"),
                        F.col(text_column).alias("text"))
-    schema = T.StructType([rows.schema["document"], T.StructField("kept", T.BinaryType())]
+    schema = T.StructType([rows.schema["document"], T.StructField("kept", T.StringType() if as_text else T.BinaryType())]
                           + [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")])
     return (rows.join(repeats, "doc", "left").select("document", "text", "marks")
-            .mapInArrow(_without(window), schema))
+            .mapInArrow(_without(window, as_text), schema))
