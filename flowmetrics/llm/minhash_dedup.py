@@ -171,7 +171,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, id_colum
     y = rare.alias("y")
     c = F.col
     x_smaller = F.struct(c("x.n"), c("x.doc")) < F.struct(c("y.n"), c("y.doc"))
-    most = F.least(c("x.n") - c("x.own"), c("y.n") - c("y.own"))
+    # counting from the first value that a pair shares, both must still hold enough to be linked
+    most = F.least(c("x.n") - c("x.own") - c("x.place"), c("y.n") - c("y.own") - c("y.place"))
     rest = (x.join(y, (c("x.value") == c("y.value")) & (c("x.label") != c("y.label")) & fit(c("x.n"), c("y.n"))
                    & F.when(x_smaller, c("x.indexed")).otherwise(c("y.indexed"))
                    & ((100 + percent) * most >= percent * (c("x.n") + c("y.n"))))
