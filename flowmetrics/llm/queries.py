@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmetrics.llm.bpe import decode_tokens, encode_texts, read_ranks
 from flowmetrics.llm.minhash_dedup import near_duplicates
 from flowmetrics.llm.packing import pack_documents
 from flowmetrics.llm.quality import judge_quality
+from flowmetrics.llm.sharding import shard_documents
 from flowmetrics.llm.substring_dedup import remove_repeated_passages
 from flowmetrics.llm.suffix_dedup import remove_repeated_bytes
 
@@ -46,3 +50,20 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The training sequence, and the place in it, of every document."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "source")
     return pack_documents(docs, capacity=2048).drop("text")
+
+
+def even_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Forty shards of nearly equal size in bytes, equal texts together."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return shard_documents(docs, shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every text's token ids under the multilingual byte-level vocabulary in the folder
+    TOKENIZER_DIR, and what they decode to, both as digests."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks)
+    return decode_tokens(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
