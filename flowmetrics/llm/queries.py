@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.bpe import decode_tokens, encode_texts, read_ranks
+from flowmetrics.llm.embedding_dedup import near_vectors
 from flowmetrics.llm.minhash_dedup import near_duplicates
 from flowmetrics.llm.packing import pack_documents
 from flowmetrics.llm.quality import judge_quality
@@ -67,3 +68,8 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     encoded = encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks)
     return decode_tokens(encoded, ranks).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9, whatever their labels."""
+    return near_vectors(_table(spark, root, "embeddings").select("vec_id", "embedding"), threshold=0.9)
