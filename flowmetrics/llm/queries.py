@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.llm.bpe import decode_tokens, encode_texts, read_ranks
 from flowmetrics.llm.embedding_dedup import near_vectors
+from flowmetrics.llm.language_model import score_documents
 from flowmetrics.llm.minhash_dedup import near_duplicates
 from flowmetrics.llm.packing import pack_documents
 from flowmetrics.llm.quality import judge_quality
@@ -73,3 +74,8 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9, whatever their labels."""
     return near_vectors(_table(spark, root, "embeddings").select("vec_id", "embedding"), threshold=0.9)
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log-likelihood under a language model trained on nine tenths of them."""
+    return score_documents(_table(spark, root, "documents").select("doc_id", "text"))
