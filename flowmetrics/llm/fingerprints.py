@@ -85,7 +85,9 @@ def fingerprint_texts(docs: DataFrame, columns: dict[str, str], batch_texts: int
         for batch in batches:
             for at in range(0, len(batch), batch_texts):
                 part = batch.slice(at, batch_texts)
-                signed = [pa.array(sample_signatures(part.column(text).to_pylist()), pa.string()) for text in columns]
+                # together, so that words which the columns share draw once
+                found = sample_signatures([x for text in columns for x in part.column(text).to_pylist()])
+                signed = [pa.array(found[i * len(part) : (i + 1) * len(part)], pa.string()) for i in range(len(columns))]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), *signed], names=schema.names)
 
     return docs.mapInArrow(sign, schema)

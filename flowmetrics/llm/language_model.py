@@ -8,7 +8,7 @@ has a probability and the probabilities of all words sum to one.
 
 Training reads every training document once, in a few rounds. In a round each task
 trains on its own documents by backpropagation through windows of ``STEPS`` words,
-carrying the state from window to window; then the tasks' weights are averaged, block
+carrying the state from window to window within stretches of ``TRAIN_LENGTH``; then the tasks' weights are averaged, block
 by block, on the cluster. Scoring carries the state through the whole document.
 """
 
@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from flowmetrics.llm.hashing import split_words, word_codes
 from flowmetrics.llm.storage import stored
 
-HIDDEN, PER_CLASS, HEAD_CLASSES, ENDINGS = 32, 64, 48, 32
+HIDDEN, PER_CLASS, HEAD_CLASSES, ENDINGS = 16, 64, 24, 32
 HEAD = PER_CLASS * HEAD_CLASSES
 CLASSES = HEAD_CLASSES + ENDINGS
-STEPS, TRAIN_DOCS, SCORE_DOCS, ROUNDS = 16, 64, 512, 3
+STEPS, TRAIN_DOCS, SCORE_DOCS, ROUNDS = 16, 64, 2048, 3
+#: Longer texts are cut for training, so that texts of like length learn side by side.
+TRAIN_LENGTH = 512
 #: Words whose counts every task holds; all others are looked up by a join.
 COMMON = 100_000
 _END = np.uint64(1)
@@ -79,9 +81,13 @@ def first_weights(vocabulary: Vocabulary, ending_totals: np.ndarray) -> dict[str
     return out
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, place: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities at ``place``. Leaves all exponentials in ``x`` and returns
+    the row sums that make them probabilities."""
+    x -= x.max(axis=1, keepdims=True)
+    chosen = x[place]
+    sums = np.exp(x, out=x).sum(axis=1, keepdims=True)
+    return chosen - np.log(sums[:, 0]), sums
 
 
 def _window(w: dict, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, live: np.ndarray, learn: bool):
@@ -101,26 +107,29 @@ def _window(w: dict, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
     where = np.nonzero(live)
     hidden, target = states[1:][where], targets[where]
     group = np.where(target < HEAD, target // PER_CLASS, target - HEAD + HEAD_CLASSES)
-    logs = _log_softmax(hidden @ w["classes"] + w["class_bias"])
-    rows = np.arange(len(target))
-    score = logs[rows, group].astype(np.float64)
+    place = (np.arange(len(target)), group)
+    slope = hidden @ w["classes"]
+    slope += w["class_bias"]
+    score, sums = _softmax(slope, place)
     order = np.argsort(group, kind="stable")
     ends = np.searchsorted(group[order], np.arange(HEAD_CLASSES + 1))
     if learn:
         grad = {name: np.zeros_like(x) for name, x in w.items()}
-        slope = np.exp(logs)
-        slope[rows, group] -= 1
+        slope /= sums
+        slope[place] -= 1
         grad["classes"], grad["class_bias"] = hidden.T @ slope, slope.sum(axis=0)
         back = slope @ w["classes"].T
     for c in range(HEAD_CLASSES):
         own = order[ends[c] : ends[c + 1]]
         if len(own):
             part = slice(c * PER_CLASS, (c + 1) * PER_CLASS)
-            logs = _log_softmax(hidden[own] @ w["words"][part].T + w["word_bias"][part])
+            slope = hidden[own] @ w["words"][part].T
+            slope += w["word_bias"][part]
             place = (np.arange(len(own)), target[own] - c * PER_CLASS)
-            score[own] += logs[place]
+            scores, sums = _softmax(slope, place)
+            score[own] += scores
             if learn:
-                slope = np.exp(logs)
+                slope /= sums
                 slope[place] -= 1
                 grad["words"][part], grad["word_bias"][part] = slope.T @ hidden[own], slope.sum(axis=0)
                 back[own] += slope @ w["words"][part]
@@ -156,8 +165,8 @@ def _run(weights: dict, documents: list[np.ndarray], squares: dict | None = None
     for at in range(0, int(lengths.max(initial=0)), STEPS):
         active = int((lengths > at).sum())
         tokens = np.zeros((STEPS + 1, active), np.int64)
-        for i in range(active):  # the first input is the token before the window, or an end mark
-            tokens[0, i] = documents[order[i]][-1]
+        tokens[0] = HEAD  # what stands before a text
+        for i in range(active):  # the first input is the token before the window
             part = documents[order[i]][max(0, at - 1) : at + STEPS]
             tokens[(at == 0) : (at == 0) + len(part), i] = part
         live = (at + np.arange(STEPS))[:, None] < lengths[:active]
@@ -180,6 +189,7 @@ def _trained(texts: DataFrame, vocabulary, weights: dict[str, np.ndarray], turn:
         squares, seen = {name: np.full_like(x, 1e-5) for name, x in own.items()}, 0
         for batch in batches:
             documents = [vocabulary.value.ids(*_tokens(x.as_py())) for x in batch.column(0)]
+            documents = [x[i : i + TRAIN_LENGTH] for x in documents for i in range(0, len(x), TRAIN_LENGTH)]
             documents.sort(key=len)
             groups = [documents[i : i + TRAIN_DOCS] for i in range(0, len(documents), TRAIN_DOCS)]
             for i in np.random.default_rng(turn).permutation(len(groups)):

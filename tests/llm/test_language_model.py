@@ -20,7 +20,7 @@ def test_gradients_follow_the_likelihood():
     live[3:, 2] = False
     state = rng.standard_normal((4, lm.HIDDEN)).astype(np.float32)
     grad = lm._window(weights, state, inputs, targets, live, True)[2]
-    for name, place in [("inputs", (inputs[0, 1], 3)), ("inputs", (inputs[2, 0], 40)), ("gates", (5, 7)), ("gates", (5, 50)),
+    for name, place in [("inputs", (inputs[0, 1], 3)), ("inputs", (inputs[2, 0], 20)), ("gates", (5, 7)), ("gates", (5, 30)),
                         ("classes", (3, 2)), ("class_bias", (1,)), ("words", (targets.min(), 4)), ("word_bias", (targets.min(),))]:
         ends = []
         for step in (0.01, -0.01):
