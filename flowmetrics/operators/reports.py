@@ -351,9 +351,10 @@ def squad_project_match(issues: DataFrame, projects: DataFrame, prefix_len: int
     ``prefix_len`` characters, ignoring case; wildcards are literal.
 
     "Name contains pattern" is turned into an equi-join: each project name is
-    expanded to its distinct substrings of length 0 to ``prefix_len``, and the
-    lower-cased squad prefix must equal one of them. That is exact, and scales
-    as a hash join instead of a nested loop over squads and projects.
+    expanded to its distinct substrings of length 0 to ``prefix_len``, the start of
+    the lower-cased squad prefix must equal one of them, and the name must contain
+    all of it (lower-casing can lengthen a prefix). That is exact, and scales as a
+    hash join instead of a nested loop over squads and projects.
     """
     squads = issues.select("squad").where(F.col("squad").isNotNull()).distinct()
     pattern = F.lower(F.substring(F.col("squad"), 1, prefix_len))
@@ -366,13 +367,11 @@ def squad_project_match(issues: DataFrame, projects: DataFrame, prefix_len: int
     )
     project_grams = (
         projects.select("project_id", "project_key", F.lower(F.col("project_name")).alias("_name"))
-        .select("project_key", F.explode(grams).alias("_gram"))
-    )
-    return (
-        squads.withColumn("_gram", pattern)
-        .join(project_grams, "_gram", "left")
-        .select("squad", "project_key")
+        .select("project_key", "_name", F.explode(grams).alias("_gram"))
     )
+    squads = squads.withColumn("_pattern", pattern).withColumn("_start", F.substring("_pattern", 1, prefix_len))
+    contains = (F.col("_start") == F.col("_gram")) & F.col("_name").contains(F.col("_pattern"))
+    return squads.join(project_grams, contains, "left").select("squad", "project_key")
 
 
 def _with_incidents(rows: DataFrame, incidents: DataFrame, key_col: str) -> DataFrame:
