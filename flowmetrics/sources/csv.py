@@ -18,6 +18,9 @@ from flowmetrics.sources.schemas import SCHEMAS, SOURCE_TABLES
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Tables with a free-text column, whose cells may hold line breaks.
+FREE_TEXT_TABLES = ("issues",)
+
 # Shared by reader and writer. Quotes are doubled inside quoted cells (RFC 4180),
 # and leading or trailing spaces are data: a label like 'Staging ' must survive.
 _COMMON = {
@@ -53,21 +56,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
         .options(**_COMMON)
         .option("lineSep", "\r\n")
         .option("timestampFormat", WRITE_TIMESTAMP_FORMAT)
+        .option("timeZone", "UTC")
         .csv(path)
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read a CSV extract under a fixed schema; fails on a malformed file.
 
     The header must carry the schema's column names (``enforceSchema=false``);
     empty cells become NULL; any value that does not parse as its column's type
     aborts the job (``FAILFAST``). Line ends may be LF or CRLF, and quoted
-    cells may span lines.
+    cells may span lines. Without ``multi_line`` no cell may, and many tasks can
+    share a file.
     """
     raw = (
         spark.read.options(**_COMMON)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("emptyValue", _EMPTY_MARK)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("enforceSchema", "false")
@@ -97,7 +102,8 @@ def ingest_csv_exports(
     """
     counts = []
     for name in tables:
-        typed = read_csv(spark, f"{csv_root.rstrip('/')}/{name}", SCHEMAS[name])
+        typed = read_csv(spark, f"{csv_root.rstrip('/')}/{name}", SCHEMAS[name],
+                         multi_line=name in FREE_TEXT_TABLES)
         target = f"{out_root.rstrip('/')}/{name}.parquet"
         check_replaceable(spark, target)
         typed.write.mode("overwrite").parquet(target)
