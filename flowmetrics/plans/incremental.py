@@ -23,6 +23,8 @@ format with MERGE (Delta Lake, Iceberg) would rewrite only touched files.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,19 +96,20 @@ class SnapshotStore:
         return self.write(upto_micros, kept, fresh)
 
 
-def _micros(col: str):
-    return F.unix_micros(F.col(col))
+def _instant(micros: int):
+    """A timestamp literal, so that a bound on a column reaches the scan."""
+    return F.lit(datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros))
 
 
 def _arrived(df: DataFrame, col: str, since: int | None, upto: int) -> DataFrame:
-    cond = _micros(col) <= upto
+    cond = F.col(col) <= _instant(upto)
     if since is not None:
-        cond = cond & (_micros(col) > since)
+        cond = cond & (F.col(col) > _instant(since))
     return df.where(cond)
 
 
 def _so_far(df: DataFrame, col: str, upto: int) -> DataFrame:
-    return df.where(_micros(col) <= upto)
+    return df.where(F.col(col) <= _instant(upto))
 
 
 def facts_store(spark: SparkSession, path: str) -> SnapshotStore:
