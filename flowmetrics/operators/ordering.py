@@ -25,17 +25,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowmetrics.operators.dimensions import broadcast_dimension
+
 _HEADER, _ROW, _TRAILER = 0, 1, 2
 
 
 def _slice_plan(rows: DataFrame, key: str, ts: str, hot_key_rows: int,
-                rows_per_split: int, max_hot_keys: int) -> DataFrame:
+                rows_per_split: int) -> DataFrame:
     """Per hot key: row count, time range and number of slices.
 
     The per-key counts are a partial (map-side) aggregate, so a hot key costs
-    one row per input partition before the shuffle. At most ``max_hot_keys``
-    keys (the largest) are returned, which bounds the broadcast; lighter keys
-    above the threshold simply stay unsplit.
+    one row per input partition before the shuffle. Every key above the
+    threshold is split; there are at most (rows / ``hot_key_rows``) of them.
     """
     return (
         rows.groupBy(key)
@@ -45,8 +46,6 @@ def _slice_plan(rows: DataFrame, key: str, ts: str, hot_key_rows: int,
             F.max(F.unix_micros(ts)).alias("_t1"),
         )
         .where(F.col("_n") > hot_key_rows)
-        .orderBy(F.desc("_n"))
-        .limit(max_hot_keys)
         .select(
             key,
             "_t0",
@@ -63,7 +62,6 @@ def sequence_by_key(
     *,
     hot_key_rows: int,
     rows_per_split: int,
-    max_hot_keys: int,
     step_col: str | None = "step",
     next_col: str = "next_ts",
 ) -> DataFrame:
@@ -74,11 +72,11 @@ def sequence_by_key(
     break ties. Rows equal in every order column are interchangeable.
     """
     ts = order[0]
-    plan = _slice_plan(rows, key, ts, hot_key_rows, rows_per_split, max_hot_keys)
+    plan = _slice_plan(rows, key, ts, hot_key_rows, rows_per_split)
     width = (F.col("_t1") - F.col("_t0") + 1).cast("double") / F.col("_parts").cast("double")
     offset_in_range = (F.unix_micros(ts) - F.col("_t0")).cast("double")
     sliced = (
-        rows.join(F.broadcast(plan), key, "left")
+        rows.join(broadcast_dimension(plan), key, "left")
         .withColumn(
             "_slice",
             F.when(F.col("_parts").isNull(), F.lit(0).cast("long")).otherwise(

@@ -24,7 +24,6 @@ def sequenced_status_rows(changelog: DataFrame, workflow: Workflow = DEFAULT_WOR
         STATUS_ORDER,
         hot_key_rows=workflow.hot_key_rows,
         rows_per_split=workflow.rows_per_split,
-        max_hot_keys=workflow.max_hot_keys,
         step_col="step" if with_step else None,
         next_col="next_ts",
     )

@@ -41,7 +41,7 @@ def _q(text: str) -> str:
 
 def _time_in_status_sql(wf: Workflow, visit: str) -> str:
     """Visits with hot tickets cut into time slices, as the DataFrame operator
-    does: the largest tickets (a bounded top-k, broadcast) are split by time,
+    does: tickets above the threshold are split by time,
     and a trailer row per slice carries the next slice's first move, so the
     last visit of each slice still sees its successor."""
     return f"""
@@ -53,9 +53,8 @@ def _time_in_status_sql(wf: Workflow, visit: str) -> str:
                              MAX(unix_micros(changed_at)) AS t1
                       FROM moves GROUP BY issue_key)
                 WHERE n > {wf.hot_key_rows}
-                ORDER BY n DESC LIMIT {wf.max_hot_keys}
             ), sliced AS (
-                SELECT /*+ BROADCAST(h) */ m.*, h.parts IS NOT NULL AS hot,
+                SELECT m.*, h.parts IS NOT NULL AS hot,
                        CASE WHEN h.parts IS NULL THEN 0 ELSE LEAST(CAST(FLOOR(
                            CAST(unix_micros(m.changed_at) - h.t0 AS DOUBLE)
                            / (CAST(h.t1 - h.t0 + 1 AS DOUBLE) / CAST(h.parts AS DOUBLE))) AS BIGINT), h.parts - 1)

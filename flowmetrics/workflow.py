@@ -12,10 +12,9 @@ class Workflow:
     ``aliases`` maps a board-specific label to its canonical label; matching is
     exact, so case or spacing variants pass through unchanged.
 
-    The last three fields tune the hot-key split of per-ticket ordered windows:
+    The last two fields tune the hot-key split of per-ticket ordered windows:
     a ticket with more than ``hot_key_rows`` status rows is cut into time slices
-    of about ``rows_per_split`` rows, for at most ``max_hot_keys`` of the largest
-    tickets. Results do not depend on these values, only the task balance does.
+    of about ``rows_per_split`` rows. Results do not depend on these values, only the task balance does.
     """
 
     status_field: str = "status"
@@ -32,7 +31,6 @@ class Workflow:
     )
     hot_key_rows: int = 1_000_000
     rows_per_split: int = 250_000
-    max_hot_keys: int = 10_000
 
     def canonical_groups(self) -> dict[str, list[str]]:
         """Canonical label -> every raw label that maps to it, itself included."""

@@ -19,16 +19,16 @@ from flowmetrics.sqlfiles import query_sql
 from helpers import assert_same_rows, duckdb_rows
 
 # Small thresholds force the split on the sample's busiest tickets.
-SPLIT = Workflow(hot_key_rows=50, rows_per_split=37, max_hot_keys=4)
+SPLIT = Workflow(hot_key_rows=50, rows_per_split=37)
 
 
 def test_busiest_ticket_is_split(spark, data_root):
     log = status_rows(jobs.Tables(spark, str(data_root / "sf0.01")).changelog)
-    plan = _slice_plan(log, "issue_key", "changed_at", SPLIT.hot_key_rows, SPLIT.rows_per_split,
-                       SPLIT.max_hot_keys).collect()
+    plan = _slice_plan(log, "issue_key", "changed_at", SPLIT.hot_key_rows, SPLIT.rows_per_split).collect()
     parts = {r["issue_key"]: r["_parts"] for r in plan}
     assert parts.get("OPST-7", 0) > 10
-    assert len(parts) <= SPLIT.max_hot_keys
+    counts = {r["issue_key"]: r["count"] for r in log.groupBy("issue_key").count().collect()}
+    assert set(parts) == {key for key, n in counts.items() if n > SPLIT.hot_key_rows}
 
 
 @pytest.mark.parametrize("name", ["time_in_status", "ticket_timeline", "status_bottleneck",
@@ -60,9 +60,9 @@ def test_split_equals_plain_window_on_random_logs(spark, seed):
     log = spark.createDataFrame(_random_log(seed), SCHEMAS["changelog"])
     rows = status_rows(log)
     split = sequence_by_key(rows, "issue_key", STATUS_ORDER, hot_key_rows=10, rows_per_split=9,
-                            max_hot_keys=2, step_col="step", next_col="next_ts")
+                            step_col="step", next_col="next_ts")
     plain = sequence_by_key(rows, "issue_key", STATUS_ORDER, hot_key_rows=10**9, rows_per_split=9,
-                            max_hot_keys=2, step_col="step", next_col="next_ts")
+                            step_col="step", next_col="next_ts")
     cols = ["issue_key", "changed_at", "change_id", "step", "next_ts"]
     assert sorted(map(tuple, split.select(cols).collect())) == sorted(map(tuple, plain.select(cols).collect()))
     steps = split.groupBy("issue_key").agg(F.max("step").alias("m"), F.count("*").alias("n")).collect()

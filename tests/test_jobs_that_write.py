@@ -179,7 +179,7 @@ def test_time_in_status_view_splits_hot_tickets(spark, data_root):
     from flowmetrics.plans.views import register_base_tables
 
     register_base_tables(spark, str(data_root / "sf0.01"))
-    register_views(spark, Workflow(hot_key_rows=50, rows_per_split=37, max_hot_keys=3))
+    register_views(spark, Workflow(hot_key_rows=50, rows_per_split=37))
     split = rows(spark.table("time_in_status"))
     register_views(spark)
     assert split == rows(spark.table("time_in_status"))
