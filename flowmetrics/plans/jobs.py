@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowmetrics.operators import changelog as cl
 from flowmetrics.operators import checks, flow, milestones, reports, tickets, visits
+from flowmetrics.plans.folders import run_folder
+from flowmetrics.sources.csv import read_csv, write_csv
 from flowmetrics.sources.tables import Tables
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
@@ -143,8 +145,12 @@ def kpi_summary_priority(spark: SparkSession, root: str, wf: Workflow = DEFAULT_
 
 
 def ticket_extract(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
-    """The dashboard's ticket extract: all facts sorted by squad, sprint, key."""
-    return _facts(Tables(spark, root), wf).orderBy("squad", "sprint", "issue_key")
+    """The dashboard's ticket extract: all facts sorted by squad, sprint and key, written
+    as CSV part files in that order to a new run folder, and read back."""
+    facts = _facts(Tables(spark, root), wf).orderBy("squad", "sprint", "issue_key")
+    path = f"{run_folder(spark, 'ticket_extract')}/ticket_extract"
+    write_csv(facts, path, single_file=False)
+    return read_csv(spark, path, facts.schema).orderBy("squad", "sprint", "issue_key")
 
 
 def status_bottleneck(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:

@@ -3,6 +3,8 @@ fact table aggregates the log once, and no plan evaluates Python per row."""
 
 from __future__ import annotations
 
+import csv
+
 import pytest
 
 from flowmetrics.plans import jobs
@@ -50,3 +52,23 @@ def test_dimension_broadcast_only_within_bound(spark):
         assert "BroadcastHashJoin" not in plan_text(large)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_ticket_extract_is_written_in_order(spark, data_root):
+    from pathlib import Path
+
+    from flowmetrics.plans.folders import shared_folder
+
+    folder = Path(shared_folder(spark).removeprefix("file:")) / "flowmetrics" / "ticket_extract"
+    before = set(folder.glob("*")) if folder.exists() else set()
+    expected = jobs.ticket_extract(spark, str(data_root / "sf0.001")).collect()
+    (run,) = set(folder.glob("*")) - before
+    lines = []
+    for part in sorted((run / "ticket_extract").glob("part-*.csv")):
+        with part.open(newline="") as file:
+            header, *own = csv.reader(file)
+        assert header == expected[0].__fields__
+        lines += own
+    at = [header.index(c) for c in ("squad", "sprint", "issue_key")]
+    assert [[line[i] for i in at] for line in lines] == [
+        [r[c] or "" for c in ("squad", "sprint", "issue_key")] for r in expected]
