@@ -117,6 +117,13 @@ def test_squad_match_literal_wildcards_and_two_projects(spark):
     assert got == sorted([("Ri_k", "RLAB"), ("Risk Team", "RISK"), ("Risk Team", "RISK"), ("Ops", "DOPS")], key=str)
 
 
+def test_squad_match_when_lower_case_is_longer(spark, sample):
+    issues = spark.createDataFrame([("İzmir team",)], "squad string")
+    projects = spark.createDataFrame([("P1", "A", "İzmir rollout"), ("P2", "B", "izmir rollout")],
+                                     "project_id string, project_key string, project_name string")
+    assert rows(squad_project_match(issues, projects)) == [("İzmir team", "A")]
+
+
 def test_unmatched_projects_case_sensitive(spark, sample):
     issues = spark.createDataFrame([("pay-9",), ("TMP-1",), ("TMP-2",), ("PAY-1",)], "issue_key string")
     got = sorted(rows(unmatched_projects(issues, sample["projects"])))
