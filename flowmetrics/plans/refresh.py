@@ -52,6 +52,8 @@ def delivery_refresh(spark: SparkSession, root: str, out_dir: str,
     to ``<out_dir>/<extract>``. Re-running on the same inputs rewrites the
     extracts with identical content."""
     t = Tables(spark, root)
+    for source in (t.issues, t.changelog, t.incidents, t.projects, t.sprints):
+        source.limit(1).collect()  # a missing or unreadable source fails the run before any work
     model = f"{out_dir.rstrip('/')}/_model"
     for table in ("milestones", "ticket_facts"):
         check_replaceable(spark, f"{model}/{table}")

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowmetrics.sources.tables import read_table
+from flowmetrics.sources.schemas import SCHEMAS
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
 
@@ -127,9 +127,12 @@ def register_views(spark: SparkSession, wf: Workflow = DEFAULT_WORKFLOW) -> list
 
 def register_base_tables(spark: SparkSession, root: str,
                          names: tuple[str, ...] = ("changelog", "issues", "projects")) -> None:
-    """Expose the landed tables under ``root`` as session views named after them."""
+    """Expose the landed tables under ``root`` as session views named after them.
+    The views hold the path, not a list of files, so rows that land later show through."""
     for name in names:
-        read_table(spark, root, name).createOrReplaceTempView(name)
+        path = f"{root.rstrip('/')}/{name}.parquet".replace("`", "``")
+        columns = ", ".join(f"`{c}`" for c in SCHEMAS[name].names)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
 
 
 def warehouse_views(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:

@@ -199,3 +199,14 @@ def test_incident_stream_runs_continuously(spark, scratch):
     got = {(r["sprint"], r["project_key"]): r["incidents"] for r in
            sj.read_incident_counts(spark, table, fixtures.frames(spark)["projects"]).collect()}
     assert got[("S1", "PAY")] == 2 and sum(got.values()) == 5
+
+
+def test_views_show_files_that_land_later(spark, data_root, tmp_path):
+    from flowmetrics.plans.views import warehouse_views
+
+    source = str(data_root / "sf0.001")
+    for name in ("changelog", "issues", "projects"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = warehouse_views(spark, str(tmp_path)).count()
+    spark.read.parquet(f"{source}/issues.parquet").write.mode("append").parquet(f"{tmp_path}/issues.parquet")
+    assert spark.table("ticket_facts").count() == 2 * before
