@@ -90,7 +90,7 @@ def aging_wip(issues: DataFrame, changelog: DataFrame, wf: Workflow = DEFAULT_WO
         "started_at",
         as_of.alias("as_of"),
         tenths_to_double(elapsed_tenths_of_hour(F.col("started_at"), as_of)).alias("age_hours"),
-    )
+    ).orderBy(F.asc_nulls_last("started_at"), "issue_key")
 
 
 def cumulative_flow(issues: DataFrame, changelog: DataFrame, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
@@ -108,13 +108,13 @@ def cumulative_flow(issues: DataFrame, changelog: DataFrame, wf: Workflow = DEFA
     holds at most one row per day.
     """
     seq = sequenced_status_rows(changelog, wf)
-    starts = seq.select("issue_key", F.col("to_status_canon").alias("status"),
-                        day_index(F.col("changed_at")).alias("day"), F.lit(1).alias("delta"))
-    ends = seq.where(F.col("next_ts").isNotNull()).select(
-        "issue_key", F.col("to_status_canon").alias("status"),
-        day_index(F.col("next_ts")).alias("day"), F.lit(-1).alias("delta"))
-    per_ticket = starts.unionByName(ends).groupBy("issue_key", "status", "day").agg(
-        F.sum("delta").alias("delta"))
+    edges = F.array(F.struct(day_index(F.col("changed_at")).alias("day"), F.lit(1).alias("delta")),
+                    F.struct(day_index(F.col("next_ts")).alias("day"), F.lit(-1).alias("delta")))
+    per_ticket = (
+        seq.select("issue_key", F.col("to_status_canon").alias("status"), F.explode(edges).alias("_edge"))
+        .where("_edge.day IS NOT NULL")
+        .groupBy("issue_key", "status", F.col("_edge.day").alias("day")).agg(F.sum("_edge.delta").alias("delta"))
+    )
     deltas = (
         per_ticket.join(_latest_squad(issues), "issue_key", "left")
         .groupBy("squad", "status", "day")

@@ -2,59 +2,65 @@
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task. One
 automation ticket can hold a large share of the change log, so that task would
-carry it alone. Here the heaviest keys are cut into time slices that Spark
-windows independently, and two small per-slice rows stitch the slices together:
+carry it alone. Here the heaviest keys are cut into slices of about equal row
+counts that Spark windows independently, and two small per-slice rows stitch
+the slices together:
 
 * a *header* row at the start of each slice carries how many rows of the key
   lie in earlier slices, so positions continue across slices (only added when
   positions are asked for);
-* a *trailer* row at the end of each slice carries the first timestamp of the
-  key's next non-empty slice, so the last row of a slice still sees its
-  successor.
-
-A slice is a time range and the order starts with the timestamp, so slices are
-contiguous in the order and equal timestamps always share a slice. Ordinary
-keys form a single slice and need no extra rows. Which keys are split changes
-only the task balance, never the result.
+* a *trailer* row at the end of each slice carries the first row of the key's
+  next non-empty slice, so the last row of a slice still sees its successor.
+
+Slices are cut at points (timestamp, first tie-breaker) of a small hashed sample
+of the rows, so neither clustered history nor a bulk import at one instant lands
+in one task. The sample only places the cuts: which keys are split, and where,
+changes the task balance, never the result. Without a hot key the rows go
+through one plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowmetrics.operators.dimensions import broadcast_dimension
-
 _HEADER, _ROW, _TRAILER = 0, 1, 2
+#: Sampled rows for each slice of a hot key.
+_POINTS = 50
+#: Most hot keys whose cuts are broadcast; beyond it they are joined by a shuffle.
+_BROADCAST_KEYS = 10_000
 
 
-def _slice_plan(rows: DataFrame, key: str, ts: str, hot_key_rows: int,
-                rows_per_split: int) -> DataFrame:
-    """Per hot key: row count, time range and number of slices.
+def _point(order: Sequence[str]) -> Column:
+    """A row's place in the order, as far as slices are cut by it."""
+    return F.struct(F.unix_micros(order[0]).alias("at"), *[F.col(c).alias("tie") for c in order[1:2]])
 
-    The per-key counts are a partial (map-side) aggregate, so a hot key costs
-    one row per input partition before the shuffle. Every key above the
-    threshold is split; there are at most (rows / ``hot_key_rows``) of them.
-    """
+
+def _slice_plan(rows: DataFrame, key: str, order: Sequence[str], hot_key_rows: int,
+                rows_per_split: int) -> DataFrame:
+    """Per hot key, the sorted points at which its slices begin (``_cuts``)."""
+    one_in = max(1, rows_per_split // _POINTS)
+    sampled = rows.where(F.pmod(F.xxhash64(*order[:2]), F.lit(one_in)) == 0)
+    parts = F.ceil(F.col("_n") * one_in / F.lit(rows_per_split)).cast("int")
+    cuts = F.transform(F.sequence(F.lit(0), parts - 1),
+                       lambda i: F.get("_points", F.floor(i * F.col("_n") / parts).cast("int")))
     return (
-        rows.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(F.unix_micros(ts)).alias("_t0"),
-            F.max(F.unix_micros(ts)).alias("_t1"),
-        )
-        .where(F.col("_n") > hot_key_rows)
-        .select(
-            key,
-            "_t0",
-            "_t1",
-            F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("long").alias("_parts"),
-        )
+        sampled.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list(_point(order))).alias("_points"))
+        .where(F.col("_n") * one_in > hot_key_rows)
+        .select(key, F.array_distinct(cuts).alias("_cuts"))
     )
 
 
+def _cuts_up_to(point: Column) -> Column:
+    """How many of the row's sorted ``_cuts`` are not beyond ``point``, by binary search."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(24))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("_cuts", at + step - 1) <= point, at + step).otherwise(at))
+
+
 def sequence_by_key(
     rows: DataFrame,
     key: str,
@@ -64,35 +70,38 @@ def sequence_by_key(
     rows_per_split: int,
     step_col: str | None = "step",
     next_col: str = "next_ts",
+    next_values: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add the 1-based position (``step_col``) and the next row's timestamp
     (``next_col``, NULL on a key's last row) in the per-key ``order``.
 
     ``order[0]`` must be a non-null timestamp column; the remaining columns
     break ties. Rows equal in every order column are interchangeable.
+    ``next_values`` maps further new columns to the order columns whose value
+    they take from the next row.
     """
-    ts = order[0]
-    plan = _slice_plan(rows, key, ts, hot_key_rows, rows_per_split)
-    width = (F.col("_t1") - F.col("_t0") + 1).cast("double") / F.col("_parts").cast("double")
-    offset_in_range = (F.unix_micros(ts) - F.col("_t0")).cast("double")
+    leads = {next_col: order[0], **(next_values or {})}
+    plan = _slice_plan(rows, key, order, hot_key_rows, rows_per_split)
+    hot = plan.limit(_BROADCAST_KEYS + 1).collect()
+    if not hot:
+        w = Window.partitionBy(key).orderBy(*order)
+        out = rows.withColumns({name: F.lead(source).over(w) for name, source in leads.items()})
+        return out if step_col is None else out.withColumn(step_col, F.row_number().over(w).cast("int"))
+    if len(hot) <= _BROADCAST_KEYS:
+        plan = F.broadcast(rows.sparkSession.createDataFrame(hot, plan.schema))
     sliced = (
-        rows.join(broadcast_dimension(plan), key, "left")
-        .withColumn(
-            "_slice",
-            F.when(F.col("_parts").isNull(), F.lit(0).cast("long")).otherwise(
-                F.least(F.floor(offset_in_range / width).cast("long"), F.col("_parts") - 1)
-            ),
-        )
-        .withColumn("_hot", F.col("_parts").isNotNull())
-        .drop("_t0", "_t1", "_parts")
+        rows.join(plan, key, "left")
+        .withColumn("_slice", F.when(F.col("_cuts").isNotNull(), _cuts_up_to(_point(order))).otherwise(0))
+        .withColumn("_hot", F.col("_cuts").isNotNull())
+        .drop("_cuts")
     )
 
-    # One row per non-empty slice of a hot key: its size and first timestamp.
+    # One row per non-empty slice of a hot key: its size and first row.
     by_slice = Window.partitionBy(key).orderBy("_slice")
     slices = (
         sliced.where("_hot")
         .groupBy(key, "_slice")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*order)).alias("_first"))
         .select(
             key,
             "_slice",
@@ -104,7 +113,7 @@ def sequence_by_key(
         )
     )
     trailers = slices.where(F.col("_next_first").isNotNull()).select(
-        key, "_slice", F.lit(_TRAILER).alias("_kind"), F.col("_next_first").alias(ts)
+        key, "_slice", F.lit(_TRAILER).alias("_kind"), "_next_first.*"
     )
     stitched = sliced.withColumn("_kind", F.lit(_ROW)).unionByName(trailers, allowMissingColumns=True)
     if step_col is not None:
@@ -112,7 +121,7 @@ def sequence_by_key(
         stitched = stitched.unionByName(headers, allowMissingColumns=True)
 
     w = Window.partitionBy(key, "_slice").orderBy("_kind", *order)
-    out = stitched.withColumn(next_col, F.lead(ts).over(w))
+    out = stitched.withColumns({name: F.lead(source).over(w) for name, source in leads.items()})
     if step_col is not None:
         before = F.first("_before", ignorenulls=True).over(w)
         out = out.withColumn(

@@ -205,18 +205,24 @@ def throughput_trend(throughput: DataFrame, sprints: DataFrame) -> DataFrame:
     return _trend_rows(throughput, sprints).drop("_start")
 
 
-def surge_sprints(throughput: DataFrame, sprints: DataFrame) -> DataFrame:
-    """Per squad, the sprint with the largest rise in completed tickets."""
+def surges_with_previous(throughput: DataFrame, sprints: DataFrame) -> DataFrame:
+    """The whole trend row of each squad's sprint with the largest rise in completed tickets."""
     w = Window.partitionBy("squad").orderBy(F.desc("completed_delta"), F.asc("_start"))
     return (
         _trend_rows(throughput, sprints)
         .where(F.col("completed_delta") > 0)
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
-        .select("squad", "sprint", "completed", "completed_delta", "rework_pct", "rework_pct_delta")
+        .drop("_rank", "_start")
     )
 
 
+def surge_sprints(throughput: DataFrame, sprints: DataFrame) -> DataFrame:
+    """Per squad, the sprint with the largest rise in completed tickets."""
+    return surges_with_previous(throughput, sprints).select(
+        "squad", "sprint", "completed", "completed_delta", "rework_pct", "rework_pct_delta")
+
+
 def throughput_by_completion_sprint(facts_with_done: DataFrame, sprints: DataFrame) -> DataFrame:
     """Completed tickets per squad, counted in the sprint in which they first reached Done.
 

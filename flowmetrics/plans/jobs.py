@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowmetrics.operators import changelog as cl
-from flowmetrics.operators import checks, flow, milestones, reports, tickets, visits
+from flowmetrics.operators import checks, flow, history, milestones, outcomes, reports, tickets, visits
 from flowmetrics.plans.folders import run_folder
 from flowmetrics.sources.csv import read_csv, write_csv
 from flowmetrics.sources.tables import Tables
@@ -275,6 +275,48 @@ def cumulative_flow(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKF
     return flow.cumulative_flow(t.issues, t.changelog, wf)
 
 
+def review_turnaround(spark: SparkSession, root: str, target_hours: int = 24,
+                      wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Per squad: reviews that took longer than the target."""
+    t = Tables(spark, root)
+    return outcomes.review_turnaround(visits.closed_visits(t.changelog, wf), t.issues, target_hours, wf)
+
+
+def surge_incidents(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Each squad's surge sprint with the change in incidents and in rework."""
+    t = Tables(spark, root)
+    return outcomes.surge_incidents(_throughput(t, wf), t.sprints, t.issues, t.projects, t.incidents)
+
+
+def sprint_outcomes(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """What became of each sprint's tickets per squad."""
+    t = Tables(spark, root)
+    return outcomes.sprint_outcomes(t.issues, t.changelog, t.projects, t.sprints, wf)
+
+
+def incident_release_context(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """For each incident, what its project had finished in the two weeks before."""
+    t = Tables(spark, root)
+    return outcomes.incident_release_context(t.incidents, t.changelog, wf=wf)
+
+
+def squad_scorecard(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Which squads are fast or just busy, where work waits, and whether quality holds."""
+    t = Tables(spark, root)
+    return outcomes.squad_scorecard(_facts(t, wf), visits.closed_visits(t.changelog, wf), t.issues, t.incidents,
+                                    t.squads, wf)
+
+
+def ticket_state_history(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Each ticket's record as it stood at any past time."""
+    return history.ticket_state_history(Tables(spark, root).changelog, wf)
+
+
+def imported_time_in_status(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Time in status over bulk-imported history, ordered by change number within an instant."""
+    return history.status_steps(Tables(spark, root).imported_changes, wf)
+
+
 # Checks -------------------------------------------------------------------------
 
 def reconcile_rows(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:

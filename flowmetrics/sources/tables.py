@@ -55,3 +55,8 @@ class Tables:
     @cached_property
     def squads(self) -> DataFrame:
         return self._read("squads")
+
+    @cached_property
+    def imported_changes(self) -> DataFrame:
+        """History moved over from a retired tracker, in the change log's columns."""
+        return self.spark.read.schema(SCHEMAS["changelog"]).parquet(f"{self.root.rstrip('/')}/imported_changes.parquet")

@@ -24,8 +24,8 @@ SPLIT = Workflow(hot_key_rows=50, rows_per_split=37)
 
 def test_busiest_ticket_is_split(spark, data_root):
     log = status_rows(jobs.Tables(spark, str(data_root / "sf0.01")).changelog)
-    plan = _slice_plan(log, "issue_key", "changed_at", SPLIT.hot_key_rows, SPLIT.rows_per_split).collect()
-    parts = {r["issue_key"]: r["_parts"] for r in plan}
+    plan = _slice_plan(log, "issue_key", STATUS_ORDER, SPLIT.hot_key_rows, SPLIT.rows_per_split).collect()
+    parts = {r["issue_key"]: len(r["_cuts"]) for r in plan}
     assert parts.get("OPST-7", 0) > 10
     counts = {r["issue_key"]: r["count"] for r in log.groupBy("issue_key").count().collect()}
     assert set(parts) == {key for key, n in counts.items() if n > SPLIT.hot_key_rows}
@@ -74,3 +74,16 @@ def test_timeline_and_visits_agree_under_split(spark, data_root):
     a = time_in_status(log, SPLIT).where("issue_key = 'OPST-7'").agg(F.sum("hours_in_status")).first()[0]
     b = ticket_timeline(log, ["OPST-7"], SPLIT).agg(F.sum("hours_in_status")).first()[0]
     assert a == pytest.approx(b)
+
+
+def test_slices_are_even_under_a_burst_and_clustered_history(spark):
+    t0 = dt.datetime(2025, 1, 1)
+    # made-up import: 600 moves at one instant, 300 within a minute, 100 over a year
+    times = [t0] * 600 + [t0 + dt.timedelta(seconds=1 + i / 5) for i in range(300)] + [
+        t0 + dt.timedelta(days=3 * i + 1) for i in range(100)]
+    rows = status_rows(spark.createDataFrame(
+        [("HOT-1", "status", None, "Staging", ts, i, "a", ts) for i, ts in enumerate(times)], SCHEMAS["changelog"]))
+    cuts = _slice_plan(rows, "issue_key", STATUS_ORDER, 500, 100).first()["_cuts"]
+    ties = [c["tie"] for c in cuts] + [1000]  # change numbers follow the order here
+    assert len(cuts) >= 9
+    assert max(b - a for a, b in zip([0, *ties], ties)) <= 200
