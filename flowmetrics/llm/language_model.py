@@ -8,8 +8,8 @@ has a probability and the probabilities of all words sum to one.
 
 Training reads every training document once, in a few rounds. In a round each task
 trains on its own documents by backpropagation through windows of ``STEPS`` words,
-carrying the state from window to window within stretches of ``TRAIN_LENGTH``; then the tasks' weights are averaged, block
-by block, on the cluster. Scoring carries the state through the whole document.
+carrying the state from window to window within stretches of ``TRAIN_LENGTH``; then the
+tasks' weights are averaged, block by block, on the cluster. Scoring carries the state through the whole document.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from flowmetrics.llm.storage import stored
 HIDDEN, PER_CLASS, HEAD_CLASSES, ENDINGS = 16, 64, 24, 32
 HEAD = PER_CLASS * HEAD_CLASSES
 CLASSES = HEAD_CLASSES + ENDINGS
-STEPS, TRAIN_DOCS, SCORE_DOCS, ROUNDS = 16, 64, 2048, 3
+STEPS, TRAIN_DOCS, SCORE_DOCS, ROUNDS = 16, 192, 2048, 3
+#: Tokens scored at once: where few long texts are left, their windows grow to this.
+SCORE_TOKENS = 8192
 #: Longer texts are cut for training, so that texts of like length learn side by side.
 TRAIN_LENGTH = 512
 #: Words whose counts every task holds; all others are looked up by a join.
@@ -162,19 +164,23 @@ def _run(weights: dict, documents: list[np.ndarray], squares: dict | None = None
     order = sorted(range(len(documents)), key=lambda i: -len(documents[i]))
     lengths = np.array([len(documents[i]) for i in order])
     state, total = np.zeros((len(order), HIDDEN), np.float32), np.zeros(len(order))
-    for at in range(0, int(lengths.max(initial=0)), STEPS):
+    at, end = 0, int(lengths.max(initial=0))
+    while at < end:
         active = int((lengths > at).sum())
-        tokens = np.zeros((STEPS + 1, active), np.int64)
+        # only learning depends on where windows end
+        steps = STEPS if squares is not None else min(end - at, max(STEPS, SCORE_TOKENS // active))
+        tokens = np.zeros((steps + 1, active), np.int64)
         tokens[0] = HEAD  # what stands before a text
         for i in range(active):  # the first input is the token before the window
-            part = documents[order[i]][max(0, at - 1) : at + STEPS]
+            part = documents[order[i]][max(0, at - 1) : at + steps]
             tokens[(at == 0) : (at == 0) + len(part), i] = part
-        live = (at + np.arange(STEPS))[:, None] < lengths[:active]
+        live = (at + np.arange(steps))[:, None] < lengths[:active]
         state, scores, grad = _window(weights, state[:active], tokens[:-1], tokens[1:], live, squares is not None)
         total[:active] += scores
         for name, slope in (grad or {}).items():
             squares[name] += slope**2
             weights[name] -= 0.05 * slope / np.sqrt(squares[name])
+        at += steps
     out = np.empty(len(order))
     out[order] = total
     return out
