@@ -8,12 +8,16 @@ has a probability and the probabilities of all words sum to one.
 
 Training reads every training document once, in a few rounds. In a round each task
 trains on its own documents by backpropagation through windows of ``STEPS`` words,
-carrying the state from window to window within stretches of ``TRAIN_LENGTH``; then the
-tasks' weights are averaged, block by block, on the cluster. Scoring carries the state through the whole document.
+carrying the state from window to window; then the tasks' weights are averaged, block by
+block, on the cluster. Scoring carries the state through the whole document.
+
+In both, documents follow each other in ``LANES`` lanes that advance side by side, so
+that every step works on as many texts, however unlike their lengths.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -27,15 +31,15 @@ from flowmetrics.llm.storage import stored
 HIDDEN, PER_CLASS, HEAD_CLASSES, ENDINGS = 16, 64, 24, 32
 HEAD = PER_CLASS * HEAD_CLASSES
 CLASSES = HEAD_CLASSES + ENDINGS
-STEPS, TRAIN_DOCS, SCORE_DOCS, ROUNDS = 16, 192, 2048, 3
+#: What stands before a text.
+START = HEAD + ENDINGS
+STEPS, LANES, ROUNDS = 16, 192, 3
 #: Tokens scored at once: where few long texts are left, their windows grow to this.
 SCORE_TOKENS = 8192
-#: Longer texts are cut for training, so that texts of like length learn side by side.
-TRAIN_LENGTH = 512
 #: Words whose counts every task holds; all others are looked up by a join.
 COMMON = 100_000
 _END = np.uint64(1)
-_SHAPES = {"inputs": (HEAD + ENDINGS, 2 * HIDDEN), "gates": (HIDDEN, 2 * HIDDEN), "classes": (HIDDEN, CLASSES),
+_SHAPES = {"inputs": (START + 1, 2 * HIDDEN), "gates": (2 * HIDDEN, HIDDEN), "classes": (CLASSES, HIDDEN),
            "class_bias": (CLASSES,), "words": (HEAD, HIDDEN), "word_bias": (HEAD,)}
 _BLOCK = 8192
 
@@ -84,105 +88,142 @@ def first_weights(vocabulary: Vocabulary, ending_totals: np.ndarray) -> dict[str
 
 
 def _softmax(x: np.ndarray, place: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probabilities at ``place``. Leaves all exponentials in ``x`` and returns
-    the row sums that make them probabilities."""
-    x -= x.max(axis=1, keepdims=True)
+    """Log-probabilities at ``place``, with one token per column. Leaves all exponentials
+    in ``x`` and returns the column sums that make them probabilities."""
+    x -= x.max(axis=0)
     chosen = x[place]
-    sums = np.exp(x, out=x).sum(axis=1, keepdims=True)
-    return chosen - np.log(sums[:, 0]), sums
+    sums = np.exp(x, out=x).sum(axis=0)
+    return chosen - np.log(sums), sums
 
 
-def _window(w: dict, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, live: np.ndarray, learn: bool):
-    """Run (steps, documents) tokens. Returns the last state, each document's
-    log-likelihood within words' classes and, to learn, the gradients."""
-    steps, half = len(inputs), HIDDEN
-    states = np.empty((steps + 1, *state.shape), np.float32)
-    states[0] = state
+def _window(w: dict, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, learn: bool):
+    """Run (steps, lanes) tokens; a target of -1 is none. Returns the last state, every
+    target's log-likelihood (without the share within an ending) and, to learn, the gradients."""
+    (steps, lanes), half = inputs.shape, HIDDEN
+    given = np.ascontiguousarray(w["inputs"][inputs].transpose(0, 2, 1))
+    carry = (inputs != START).astype(np.float32)  # a text starts from an empty state
+    states = np.empty((half, steps, lanes), np.float32)
     kept = []
     for t in range(steps):
-        given, ahead = w["inputs"][inputs[t]], states[t] @ w["gates"]
-        gate = 1 / (1 + np.exp(-np.clip(given[:, :half] + ahead[:, :half], -30, 30)))
-        new = np.tanh(given[:, half:] + gate * ahead[:, half:])
-        states[t + 1] = states[t] + live[t][:, None] * gate * (new - states[t])
+        before = state * carry[t]
+        ahead = w["gates"] @ before
+        gate = np.tanh(0.5 * (given[t, :half] + ahead[:half]))
+        gate *= 0.5
+        gate += 0.5
+        new = np.tanh(given[t, half:] + gate * ahead[half:])
+        state = before + gate * (new - before)
+        states[:, t] = state
         if learn:
-            kept.append((gate, new, ahead[:, half:]))
-    where = np.nonzero(live)
-    hidden, target = states[1:][where], targets[where]
+            kept.append((before, gate, new, ahead[half:]))
+
+    target = targets.ravel()
     group = np.where(target < HEAD, target // PER_CLASS, target - HEAD + HEAD_CLASSES)
-    place = (np.arange(len(target)), group)
-    slope = hidden @ w["classes"]
-    slope += w["class_bias"]
-    score, sums = _softmax(slope, place)
-    order = np.argsort(group, kind="stable")
-    ends = np.searchsorted(group[order], np.arange(HEAD_CLASSES + 1))
+    order = np.argsort(group.astype(np.int8), kind="stable")
+    order = order[np.count_nonzero(target < 0) :]
+    group, target = group[order], target[order]
+    hidden = states.reshape(half, -1)[:, order]
+    place = (group, np.arange(len(order)))
+    slope = w["classes"] @ hidden
+    slope += w["class_bias"][:, None]
+    scores, sums = _softmax(slope, place)
     if learn:
         grad = {name: np.zeros_like(x) for name, x in w.items()}
         slope /= sums
         slope[place] -= 1
-        grad["classes"], grad["class_bias"] = hidden.T @ slope, slope.sum(axis=0)
-        back = slope @ w["classes"].T
+        grad["classes"], grad["class_bias"] = slope @ hidden.T, slope.sum(axis=1)
+        back = w["classes"].T @ slope
+    ends = np.searchsorted(group, np.arange(HEAD_CLASSES + 1))
     for c in range(HEAD_CLASSES):
-        own = order[ends[c] : ends[c + 1]]
-        if len(own):
-            part = slice(c * PER_CLASS, (c + 1) * PER_CLASS)
-            slope = hidden[own] @ w["words"][part].T
-            slope += w["word_bias"][part]
-            place = (np.arange(len(own)), target[own] - c * PER_CLASS)
-            scores, sums = _softmax(slope, place)
-            score[own] += scores
-            if learn:
-                slope /= sums
-                slope[place] -= 1
-                grad["words"][part], grad["word_bias"][part] = slope.T @ hidden[own], slope.sum(axis=0)
-                back[own] += slope @ w["words"][part]
-    total = np.bincount(where[1], score, minlength=state.shape[0])
+        own, part = slice(ends[c], ends[c + 1]), slice(c * PER_CLASS, (c + 1) * PER_CLASS)
+        if own.start == own.stop:
+            continue
+        slope = w["words"][part] @ hidden[:, own]
+        slope += w["word_bias"][part, None]
+        place = (target[own] - part.start, np.arange(own.stop - own.start))
+        more, sums = _softmax(slope, place)
+        scores[own] += more
+        if learn:
+            slope /= sums
+            slope[place] -= 1
+            grad["words"][part], grad["word_bias"][part] = slope @ hidden[:, own].T, slope.sum(axis=1)
+            back[:, own] += w["words"][part].T @ slope
+    likely = np.zeros(steps * lanes, np.float32)
+    likely[order] = scores
+    likely = likely.reshape(steps, lanes)
     if not learn:
-        return states[-1], total, None
-    down = np.zeros_like(states[1:])
-    down[where] = back
-    carried, given = np.zeros_like(state), np.zeros((*inputs.shape, 2 * half), np.float32)
+        return state, likely, None
+
+    down = np.zeros((half, steps * lanes), np.float32)
+    down[:, order] = back
+    down = down.reshape(half, steps, lanes)
+    carried = np.zeros_like(state)
     for t in reversed(range(steps)):
-        gate, new, ahead = kept[t]
-        above = carried + down[t]
-        moved = above * live[t][:, None]
-        inner = moved * gate * (1 - new**2)
-        opened = (moved * (new - states[t]) + inner * ahead) * gate * (1 - gate)
-        given[t] = np.concatenate([opened, inner], axis=1)
-        ahead_slope = np.concatenate([opened, inner * gate], axis=1)
-        grad["gates"] += states[t].T @ ahead_slope
-        carried = above - moved * gate + ahead_slope @ w["gates"].T
-    words, place = np.unique(inputs, return_inverse=True)
-    order = np.argsort(place.ravel(), kind="stable")
-    starts = np.searchsorted(place.ravel()[order], np.arange(len(words)))
-    grad["inputs"][words] = np.add.reduceat(given.reshape(-1, 2 * half)[order], starts, axis=0)
-    return states[-1], total, {name: g / max(1, len(target)) for name, g in grad.items()}
-
-
-def _run(weights: dict, documents: list[np.ndarray], squares: dict | None = None) -> np.ndarray:
-    """Each document's log-likelihood; with ``squares`` the weights learn on the way.
-    Documents run side by side, the longest first, and leave when they end."""
-    order = sorted(range(len(documents)), key=lambda i: -len(documents[i]))
-    lengths = np.array([len(documents[i]) for i in order])
-    state, total = np.zeros((len(order), HIDDEN), np.float32), np.zeros(len(order))
-    at, end = 0, int(lengths.max(initial=0))
+        before, gate, new, ahead = kept[t]
+        above = carried + down[:, t]
+        inner = above * gate * (1 - new * new)
+        opened = (above * (new - before) + inner * ahead) * gate * (1 - gate)
+        given[t, :half], given[t, half:] = opened, inner
+        slope = np.concatenate([opened, inner * gate])
+        grad["gates"] += slope @ before.T
+        carried = (above - above * gate + w["gates"].T @ slope) * carry[t]
+    order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
+    words, starts = np.unique(inputs.ravel()[order], return_index=True)
+    grad["inputs"][words] = np.add.reduceat(given.transpose(0, 2, 1).reshape(-1, 2 * half)[order], starts, axis=0)
+    return state, likely, {name: g / max(1, len(target)) for name, g in grad.items()}
+
+
+def _run(w: dict, tokens: np.ndarray, before: np.ndarray, lengths: np.ndarray, squares: dict | None = None) -> np.ndarray:
+    """Every token's log-likelihood, given the one before it; with ``squares`` the weights
+    learn on the way. ``lengths`` cuts the tokens into lanes, which run side by side."""
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+    likely = np.zeros(len(tokens))
+    state, at, end = np.zeros((HIDDEN, len(order)), np.float32), 0, int(lengths.max(initial=0))
     while at < end:
         active = int((lengths > at).sum())
         # only learning depends on where windows end
-        steps = STEPS if squares is not None else min(end - at, max(STEPS, SCORE_TOKENS // active))
-        tokens = np.zeros((steps + 1, active), np.int64)
-        tokens[0] = HEAD  # what stands before a text
-        for i in range(active):  # the first input is the token before the window
-            part = documents[order[i]][max(0, at - 1) : at + steps]
-            tokens[(at == 0) : (at == 0) + len(part), i] = part
-        live = (at + np.arange(steps))[:, None] < lengths[:active]
-        state, scores, grad = _window(weights, state[:active], tokens[:-1], tokens[1:], live, squares is not None)
-        total[:active] += scores
+        steps = min(end - at, STEPS if squares is not None else max(STEPS, SCORE_TOKENS // active))
+        step = at + np.arange(steps)[:, None]
+        live = step < lengths[:active]
+        place = np.where(live, starts[:active] + step, 0)
+        state, scores, grad = _window(
+            w, state[:, :active], before[place], np.where(live, tokens[place], -1), squares is not None)
+        likely[place[live]] = scores[live]
         for name, slope in (grad or {}).items():
-            squares[name] += slope**2
-            weights[name] -= 0.05 * slope / np.sqrt(squares[name])
+            squares[name] += slope * slope
+            w[name] -= 0.05 * slope / np.sqrt(squares[name])
         at += steps
-    out = np.empty(len(order))
-    out[order] = total
+    return likely
+
+
+def _end_to_end(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The documents' tokens, and what stands before each: a token or a text's start."""
+    tokens = np.concatenate(documents)
+    before = np.r_[START, tokens[:-1]]
+    before[np.cumsum([0, *map(len, documents[:-1])])] = START
+    return tokens, before
+
+
+def _learn(weights: dict, documents: list[np.ndarray], squares: dict) -> None:
+    """Learn from the documents laid end to end and cut into lanes of one length."""
+    tokens, before = _end_to_end(documents)
+    length = -(-len(tokens) // LANES)
+    cuts = np.r_[np.arange(0, len(tokens), length), len(tokens)]
+    _run(weights, tokens, before, np.diff(cuts), squares)
+
+
+def _likelihoods(weights: dict, documents: list[np.ndarray]) -> np.ndarray:
+    """Each whole document's log-likelihood. Documents follow each other in lanes; the
+    longest are dealt out first, each to the lane that is shortest so far."""
+    lanes = [(0, lane, []) for lane in range(min(LANES, len(documents)))]
+    for i in sorted(range(len(documents)), key=lambda i: -len(documents[i])):
+        length, lane, members = lanes[0]
+        members.append(i)
+        heapq.heapreplace(lanes, (length + len(documents[i]), lane, members))
+    order = [i for *_, members in lanes for i in members]
+    likely = _run(weights, *_end_to_end([documents[i] for i in order]), np.array([length for length, *_ in lanes]))
+    out = np.empty(len(documents))
+    out[order] = np.add.reduceat(likely, np.cumsum([0, *(len(documents[i]) for i in order[:-1])]))
     return out
 
 
@@ -195,12 +236,9 @@ def _trained(texts: DataFrame, vocabulary, weights: dict[str, np.ndarray], turn:
         squares, seen = {name: np.full_like(x, 1e-5) for name, x in own.items()}, 0
         for batch in batches:
             documents = [vocabulary.value.ids(*_tokens(x.as_py())) for x in batch.column(0)]
-            documents = [x[i : i + TRAIN_LENGTH] for x in documents for i in range(0, len(x), TRAIN_LENGTH)]
-            documents.sort(key=len)
-            groups = [documents[i : i + TRAIN_DOCS] for i in range(0, len(documents), TRAIN_DOCS)]
-            for i in np.random.default_rng(turn).permutation(len(groups)):
-                _run(own, groups[i], squares)
-                seen += sum(map(len, groups[i]))
+            if documents:
+                _learn(own, documents, squares)
+                seen += sum(map(len, documents))
         if seen:
             flat = np.concatenate([own[name].ravel() for name in _SHAPES])
             blocks = [flat[i : i + _BLOCK] for i in range(0, len(flat), _BLOCK)]
@@ -274,28 +312,28 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         weights = _trained(train.where(share).select("text"), vocabulary, weights, turn)
     model = spark.sparkContext.broadcast(weights)
     within = tail[:, 0] + 0.1 * (tail[:, 1] + 1)  # an ending's tokens, smoothed, with one word unseen
-    base = total + 0.1 * (distinct + 1)
+    log_within, base = np.log10(within), total + 0.1 * (distinct + 1)
 
     def score(batches):
         for batch in batches:
-            for at in range(0, len(batch), SCORE_DOCS):
-                part = batch.slice(at, SCORE_DOCS)
-                found = [_tokens(x.as_py()) for x in part.column("text")]
-                likely = _run(model.value, [vocabulary.value.ids(*x) for x in found]) / math.log(10)
-                out = []
-                for i, (codes, ending) in enumerate(found):
-                    n, rank = vocabulary.value.look_up(codes)
-                    seen, rare = n > 0, (n > 0) & (rank >= HEAD)
-                    known = np.log10((n[seen] + 0.1) / base).sum()
-                    likely[i] += np.log10((n[rare] + 0.1) / within[ending[rare]]).sum()
-                    left, times = np.unique(codes[~seen], return_counts=True)
-                    shares = np.log10(within[ending[~seen]]).sum()
-                    out.append((len(codes), int(seen.sum()), known - (~seen).sum() * math.log10(base),
-                                likely[i] - shares, left.view(np.int64), times))
+            documents, out = [], []
+            for text in batch.column("text"):
+                codes, ending = _tokens(text.as_py())
+                n, rank = vocabulary.value.look_up(codes)
+                documents.append(np.where(rank < HEAD, rank, HEAD + ending))
+                seen, tail = n > 0, rank >= HEAD
+                known = np.log10(n[seen] + 0.1).sum() - len(codes) * math.log10(base)
+                # a word's share of its ending; those of words not seen here follow below
+                shares = np.log10(n[seen & tail] + 0.1).sum() - log_within[ending[tail]].sum()
+                left, times = np.unique(codes[~seen], return_counts=True)
+                out.append((len(codes), int(seen.sum()), known, shares, left.view(np.int64), times))
+            if out:
+                columns = [pa.array([x[i] for x in out], k) for i, k in enumerate(
+                    (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
+                likely = _likelihoods(model.value, documents) / math.log(10)
+                columns[3] = pa.array(likely + columns[3].to_numpy())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("held_out"),
-                     *(pa.array([x[i] for x in out], k) for i, k in enumerate(
-                         (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))))],
+                    [batch.column("id"), batch.column("held_out"), *columns],
                     names=["id", "held_out", "n_tokens", "n_known", "base_score", "score", "codes", "times"])
 
     scored = stored(texts.mapInArrow(

@@ -16,29 +16,37 @@ def test_gradients_follow_the_likelihood():
     rng = np.random.default_rng(0)
     weights = {name: 0.3 * rng.standard_normal(shape) for name, shape in lm._SHAPES.items()}
     inputs, targets = rng.integers(0, lm.HEAD + lm.ENDINGS, (2, 5, 4))
-    live = np.ones((5, 4), bool)
-    live[3:, 2] = False
-    state = rng.standard_normal((4, lm.HIDDEN)).astype(np.float32)
-    grad = lm._window(weights, state, inputs, targets, live, True)[2]
-    for name, place in [("inputs", (inputs[0, 1], 3)), ("inputs", (inputs[2, 0], 20)), ("gates", (5, 7)), ("gates", (5, 30)),
-                        ("classes", (3, 2)), ("class_bias", (1,)), ("words", (targets.min(), 4)), ("word_bias", (targets.min(),))]:
+    inputs[2, 1] = lm.START  # a text ends and the next one begins
+    targets[3:, 2] = -1
+    state = rng.standard_normal((lm.HIDDEN, 4)).astype(np.float32)
+    grad = lm._window(weights, state, inputs, targets, True)[2]
+    word = targets[targets >= 0].min()
+    for name, place in [("inputs", (inputs[0, 1], 3)), ("inputs", (inputs[2, 0], 20)), ("gates", (7, 5)), ("gates", (30, 5)),
+                        ("classes", (2, 3)), ("class_bias", (1,)), ("words", (word, 4)), ("word_bias", (word,))]:
         ends = []
         for step in (0.01, -0.01):
             moved = {n: x.copy() for n, x in weights.items()}
             moved[name][place] += step
-            ends.append(lm._window(moved, state, inputs, targets, live, False)[1].sum())
-        assert np.isclose(-(ends[0] - ends[1]) / 0.02 / live.sum(), grad[name][place], rtol=0.02, atol=1e-4), name
+            ends.append(lm._window(moved, state, inputs, targets, False)[1].sum())
+        assert np.isclose(-(ends[0] - ends[1]) / 0.02 / (targets >= 0).sum(), grad[name][place], rtol=0.02, atol=1e-4), name
 
 
 def test_next_word_probabilities_sum_to_one():
     weights = lm.first_weights(lm.Vocabulary(np.arange(5, dtype=np.uint64), np.arange(5) + 1), np.ones(lm.ENDINGS))
     words = np.arange(lm.HEAD + lm.ENDINGS)
-    state = np.random.default_rng(1).standard_normal((1, lm.HIDDEN)).astype(np.float32).repeat(len(words), 0)
-    live = np.ones((1, len(words)), bool)
-    scores = lm._window(weights, state, np.zeros((1, len(words)), int), words[None], live, False)[1]
+    state = np.random.default_rng(1).standard_normal((lm.HIDDEN, 1)).astype(np.float32).repeat(len(words), 1)
+    scores = lm._window(weights, state, np.zeros((1, len(words)), int), words[None], False)[1]
     assert np.isclose(np.exp(scores).sum(), 1, atol=1e-4)
 
 
+def test_a_text_scores_alike_in_any_company():
+    rng = np.random.default_rng(2)
+    weights = {name: (0.3 * rng.standard_normal(shape)).astype(np.float32) for name, shape in lm._SHAPES.items()}
+    documents = [rng.integers(0, lm.HEAD + lm.ENDINGS, n) for n in [1, 700, *rng.integers(1, 60, 500)]]
+    alone = [lm._likelihoods(weights, [x])[0] for x in documents[:20]]
+    assert np.allclose(lm._likelihoods(weights, documents)[:20], alone, rtol=1e-4)
+
+
 def test_scores_of_a_table(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(f"{'AB'[i % 2]}{(i + j) % 40}" for j in range(rng.randint(1, 90)))) for i in range(600)]
