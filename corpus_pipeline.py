@@ -25,7 +25,7 @@ def drop_unfit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates: the one of smallest id."""
-    copies = near_duplicates(docs.select("doc_id", "text"), percent=85, width=5).where("NOT kept").select("doc_id")
+    copies = near_duplicates(docs.select("doc_id", "text"), percent=80, width=5).where("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
