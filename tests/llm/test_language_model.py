@@ -31,6 +31,13 @@ def test_gradients_follow_the_likelihood():
         assert np.isclose(-(ends[0] - ends[1]) / 0.02 / (targets >= 0).sum(), grad[name][place], rtol=0.02, atol=1e-4), name
 
 
+def test_three_thousand_words_are_predicted_one_by_one():
+    codes = np.arange(4000, dtype=np.uint64)
+    ids = lm.Vocabulary(codes, 5000 - np.arange(4000)).ids(codes, np.zeros(4000, int))
+    assert len(set(ids[:3000].tolist())) == 3000
+    assert lm.HIDDEN >= 32
+
+
 def test_next_word_probabilities_sum_to_one():
     weights = lm.first_weights(lm.Vocabulary(np.arange(5, dtype=np.uint64), np.arange(5) + 1), np.ones(lm.ENDINGS))
     words = np.arange(lm.HEAD + lm.ENDINGS)
