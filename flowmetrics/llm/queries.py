@@ -14,6 +14,7 @@ from flowmetrics.llm.minhash_dedup import near_duplicates
 from flowmetrics.llm.packing import pack_documents
 from flowmetrics.llm.quality import judge_quality
 from flowmetrics.llm.sharding import shard_documents
+from flowmetrics.llm.storage import stored
 from flowmetrics.llm.substring_dedup import remove_repeated_passages
 from flowmetrics.llm.suffix_dedup import remove_repeated_bytes
 
@@ -49,9 +50,16 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """The training sequence, and the place in it, of every document."""
-    docs = _table(spark, root, "documents").select("doc_id", "text", "source")
-    return pack_documents(docs, capacity=2048).drop("text")
+    """The training sequence, and the place in it, of every document. Texts that share at
+    least 80% of their five-word shingles, directly or through others, are kept apart."""
+    # an id of its own for every text, also where doc_id is missing or repeated
+    docs = _table(spark, root, "documents").select("doc_id", "text", "source", F.xxhash64("doc_id", "text").alias("key"))
+    groups = stored(near_duplicates(docs.select("key", "text"), percent=80, width=5, id_column="key")
+                    .where("n_shingles > 0").select("key", "component_id").dropDuplicates(["key"]), "text_groups")
+    # texts without words are in no group; equal ones are kept apart all the same
+    cluster = F.coalesce("component_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
+    return pack_documents(docs.join(groups, "key", "left").withColumn("cluster", cluster),
+                          capacity=2048, cluster_column="cluster").drop("text")
 
 
 def even_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 from flowmetrics.llm.packing import best_fit, pack_documents
+from flowmetrics.llm.queries import packed_sequences
 
 
 def test_best_fit_takes_the_tightest_compatible_sequence():
@@ -37,5 +38,20 @@ def test_packs_every_text_whole(spark):
     assert sum(sizes.values()) == sum(len(t.encode().split()) + 1 for _, t, _ in [(d, t or "", s) for d, t, s in rows])
 
 
+def test_near_copies_never_share_a_sequence(spark, scratch):
+    words = [f"w{i}" for i in range(60)]
+    text = " ".join(words)
+    copies = [text, text, text.upper(), *(" ".join([*words[:-1], f"x{i}"]) for i in range(5))]
+    rows = [(i, copy, f"s{i}") for i, copy in enumerate(copies)]
+    rows += [(None, text, "s20"), (3, text + " more", "s21"), (30, "", "s30"), (31, "", "s31"), (32, None, "s32")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    packed = packed_sequences(spark, scratch).collect()
+    assert len(packed) == len(rows)
+    long = [r.sequence for r in packed if r.n_tokens > 1]
+    assert len(set(long)) == len(long) == 10
+    empty = {r.doc_id: r.sequence for r in packed if r.n_tokens == 1}
+    assert empty[30] != empty[31]
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
