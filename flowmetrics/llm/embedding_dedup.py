@@ -136,7 +136,7 @@ def _link_tiles(size: int, threshold: float):
     return link
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.98, id_column: str = "vec_id",
+def near_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.9999, id_column: str = "vec_id",
                  vector_column: str = "embedding") -> DataFrame:
     """Group vectors whose cosine is at least ``threshold``, directly or through others.
 

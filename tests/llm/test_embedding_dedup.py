@@ -39,6 +39,19 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, tile):
         **groups_directly(ids, vectors, 0.9), **{i: (0, i, True) for i, _ in odd}}
 
 
+def test_pairs_right_at_the_threshold_are_found(spark):
+    rng = np.random.default_rng(5)
+    left, other = rng.standard_normal((2, 1000, 32))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    other -= (other * left).sum(axis=1, keepdims=True) * left
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9001, 0.91, (1000, 1))
+    right = cosine * left + np.sqrt(1 - cosine**2) * other
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([left, right]))]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.9).collect()
+    assert [r.vec_id for r in got if r.n_links != 1 or r.component_id != r.vec_id % 1000] == []
+
+
 def test_bounds_hold_and_estimates_are_unbiased():
     rng = np.random.default_rng(2)
     units = rng.standard_normal((800, 64))
