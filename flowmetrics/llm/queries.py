@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from flowmetrics.llm.bpe import decode_tokens, encode_texts, read_ranks
 from flowmetrics.llm.embedding_dedup import near_vectors
 from flowmetrics.llm.language_model import score_documents
+from flowmetrics.llm.lexical_search import search_documents
+from flowmetrics.llm.license_scan import scan_licenses
 from flowmetrics.llm.minhash_dedup import near_duplicates
 from flowmetrics.llm.packing import pack_documents
 from flowmetrics.llm.quality import judge_quality
@@ -87,3 +89,21 @@ def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Every document's log-likelihood under a language model trained on nine tenths of them."""
     return score_documents(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names, how far they restrict its use, and where the
+    three most frequent notices stand."""
+    scanned = scan_licenses(_table(spark, root, "documents").select("doc_id", "text"))
+    base = F.filter("notices", lambda n: n["phrase"].isin("cc by", "general public license", "all rights reserved"))
+    names = lambda licenses: F.array_join(F.array_sort(F.array_distinct(licenses)), ",")
+    return scanned.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"), names(F.col("base.license")).alias("base_labels"),
+        names(F.col("licenses")).alias("labels"), F.col("restriction").alias("score"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return search_documents(_table(spark, root, "documents").select("doc_id", "text"),
+                            _table(spark, root, "benchmark").select("item_id", "text"), limit=10)
