@@ -29,6 +29,7 @@ from flowmetrics.operators.changelog import status_rows
 from flowmetrics.operators.milestones import milestone_columns
 from flowmetrics.sources.outputs import committed_children, remove_own_output
 from flowmetrics.sources.schemas import CHANGELOG, INCIDENTS
+from flowmetrics.streaming.upserts import latest_rows, log_path, upsert_batch
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
 
@@ -46,56 +47,6 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _log_path(path: str) -> str:
-    return f"{path.rstrip('/')}/log"
-
-
-def _compacted_path(path: str) -> str:
-    return f"{path.rstrip('/')}/compacted"
-
-
-def _latest(spark: SparkSession, path: str, keys: list[str], cols: list[str], schema: str,
-            upto_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
-    """Latest row per key: the newest compacted snapshot, overridden by any
-    batch written after it (up to ``upto_batch`` when given). With ``only``
-    (a frame of keys), the rows of other keys are dropped before the merge,
-    so only the rows of those keys are moved."""
-    snapshots = [int(n.split("=", 1)[1]) for n in committed_children(spark, _compacted_path(path), "upto=")]
-    if upto_batch is not None:
-        snapshots = [b for b in snapshots if b <= upto_batch]
-    base_batch = snapshots[-1] if snapshots else None
-    parts = []
-    if base_batch is not None:
-        base = spark.read.schema(schema).parquet(f"{_compacted_path(path)}/upto={base_batch:012d}")
-        parts.append(base.withColumn("batch_id", F.lit(base_batch).cast("long")))
-    # Only the committed batches after the snapshot are listed and read, so
-    # the work of a read does not grow with the number of past batches.
-    batches = [int(n.split("=", 1)[1]) for n in committed_children(spark, _log_path(path), "batch_id=")]
-    batches = [b for b in batches
-               if (base_batch is None or b > base_batch) and (upto_batch is None or b <= upto_batch)]
-    if batches:
-        log = spark.read.schema(schema).option("basePath", _log_path(path)).parquet(
-            *[f"{_log_path(path)}/batch_id={b:012d}" for b in batches])
-        parts.append(log.select(*keys, *cols, F.col("batch_id").cast("long").alias("batch_id")))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    if only is not None:
-        parts = [part.join(only, keys, "left_semi") for part in parts]
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
-
-
-def _upsert_batch(path: str, keys: list[str], cols: list[str], schema: str, compact_every: int,
-                  batch: DataFrame, batch_id: int) -> None:
-    """Append one micro-batch of updated keys; every ``compact_every`` batches
-    also write a compacted snapshot so reads stay proportional to the keys."""
-    batch.write.mode("overwrite").parquet(f"{_log_path(path)}/batch_id={batch_id:012d}")
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        _latest(batch.sparkSession, path, keys, cols, schema, upto_batch=batch_id).write.mode(
-            "overwrite").parquet(f"{_compacted_path(path)}/upto={batch_id:012d}")
-
-
 # Milestones ----------------------------------------------------------------------
 
 MILESTONE_SCHEMA = "issue_key string, started_at timestamp, done_at timestamp, is_rework int"
@@ -116,7 +67,7 @@ def start_incremental_milestones(changelog_stream: DataFrame, table_path: str, c
     """Keep a milestone table at ``table_path`` current from the change-log stream."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _upsert_batch(table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA, compact_every,
+        upsert_batch(table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA, compact_every,
                       batch, batch_id)
         if on_batch is not None:
             on_batch(batch.sparkSession, batch_id)
@@ -131,7 +82,7 @@ def start_incremental_milestones(changelog_stream: DataFrame, table_path: str, c
 
 def read_milestones(spark: SparkSession, table_path: str) -> DataFrame:
     """Current milestones per ticket: the latest upserted row of each key."""
-    return _latest(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA)
+    return latest_rows(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA)
 
 
 # Squad summary over the stream ---------------------------------------------------------
@@ -167,8 +118,8 @@ def squad_sums_after_batch(spark: SparkSession, table_path: str, sums_path: str,
     (first batch, or a new sums folder) it recomputes them once from the
     milestone table.
     """
-    new = spark.read.schema(MILESTONE_SCHEMA).parquet(f"{_log_path(table_path)}/batch_id={batch_id:012d}")
-    old = _latest(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA,
+    new = spark.read.schema(MILESTONE_SCHEMA).parquet(f"{log_path(table_path)}/batch_id={batch_id:012d}")
+    old = latest_rows(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA,
                   upto_batch=batch_id - 1, only=new.select("issue_key"))
     signed = new.withColumn("_sign", F.lit(1).cast("long")).unionByName(
         old.withColumn("_sign", F.lit(-1).cast("long")))
@@ -186,7 +137,7 @@ def squad_sums_after_batch(spark: SparkSession, table_path: str, sums_path: str,
     if batch_id > 0 and before in committed_children(spark, sums_path, "batch_id="):
         prev = spark.read.schema(SQUAD_SUMS_SCHEMA).parquet(_sums_folder(sums_path, batch_id - 1))
     else:
-        earlier = _latest(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA,
+        earlier = latest_rows(spark, table_path, ["issue_key"], _MILESTONE_COLS, MILESTONE_SCHEMA,
                           upto_batch=batch_id - 1)
         prev = _squad_sums(issues, earlier, projects)
     return prev.unionByName(change).groupBy("squad").agg(*[F.sum(c).cast("long").alias(c) for c in _SUMS])
@@ -246,7 +197,7 @@ def start_incident_counts_stream(incident_stream: DataFrame, table_path: str, ch
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(partial(_upsert_batch, table_path, ["sprint", "project_key"], ["incidents"],
+        .foreachBatch(partial(upsert_batch, table_path, ["sprint", "project_key"], ["incidents"],
                               INCIDENT_SCHEMA, compact_every))
     )
     return _trigger(writer, available_now, interval).start()
@@ -254,6 +205,6 @@ def start_incident_counts_stream(incident_stream: DataFrame, table_path: str, ch
 
 def read_incident_counts(spark: SparkSession, table_path: str, projects: DataFrame) -> DataFrame:
     """Current incident counts with each project's name, as the batch report."""
-    counts = _latest(spark, table_path, ["sprint", "project_key"], ["incidents"], INCIDENT_SCHEMA)
+    counts = latest_rows(spark, table_path, ["sprint", "project_key"], ["incidents"], INCIDENT_SCHEMA)
     names = projects.select("project_key", "project_name")
     return counts.join(names, "project_key", "left").select("sprint", "project_name", "project_key", "incidents")
