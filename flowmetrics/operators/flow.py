@@ -9,15 +9,11 @@ from flowmetrics.functions.durations import day_index, elapsed_tenths_of_hour
 from flowmetrics.functions.rounding import percent_tenths, tenths_to_double
 from flowmetrics.operators.changelog import status_rows
 from flowmetrics.operators.milestones import milestone_columns
-from flowmetrics.operators.tickets import ticket_facts_with_milestones
+from flowmetrics.operators.tickets import latest_squads, ticket_facts_with_milestones
 from flowmetrics.operators.visits import sequenced_status_rows
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
 
-def _latest_squad(issues: DataFrame) -> DataFrame:
-    return issues.groupBy("issue_key").agg(F.max_by("squad", "updated").alias("squad"))
-
-
 def reopen_rate(issues: DataFrame, changelog: DataFrame, projects: DataFrame,
                 wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
     """Per squad: completed tickets, how many moved from Done back to Staging or
@@ -52,7 +48,7 @@ def flow_efficiency(visits: DataFrame, issues: DataFrame, wf: Workflow = DEFAULT
     waiting = F.when(F.col("status").isin(*wf.waiting_statuses), F.col("tenths")).otherwise(0)
     per_ticket = visits.groupBy("issue_key").agg(F.sum(active).alias("_a"), F.sum(waiting).alias("_w"))
     per_squad = (
-        per_ticket.join(_latest_squad(issues), "issue_key", "left")
+        per_ticket.join(latest_squads(issues), "issue_key", "left")
         .groupBy("squad")
         .agg(F.sum("_a").cast("long").alias("_a"), F.sum("_w").cast("long").alias("_w"))
     )
@@ -83,7 +79,7 @@ def aging_wip(issues: DataFrame, changelog: DataFrame, wf: Workflow = DEFAULT_WO
     open_work = per_key.where(
         F.col("status").isNull() | ~F.col("status").isin(wf.done_status, wf.dismissed_status)
     )
-    return open_work.join(_latest_squad(issues), "issue_key", "left").select(
+    return open_work.join(latest_squads(issues), "issue_key", "left").select(
         "issue_key",
         "squad",
         "status",
@@ -116,7 +112,7 @@ def cumulative_flow(issues: DataFrame, changelog: DataFrame, wf: Workflow = DEFA
         .groupBy("issue_key", "status", F.col("_edge.day").alias("day")).agg(F.sum("_edge.delta").alias("delta"))
     )
     deltas = (
-        per_ticket.join(_latest_squad(issues), "issue_key", "left")
+        per_ticket.join(latest_squads(issues), "issue_key", "left")
         .groupBy("squad", "status", "day")
         .agg(F.sum("delta").cast("long").alias("delta"))
     )

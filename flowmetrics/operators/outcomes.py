@@ -13,14 +13,10 @@ from flowmetrics.operators.changelog import STATUS_ORDER, status_rows
 from flowmetrics.operators.dimensions import broadcast_dimension
 from flowmetrics.operators.milestones import milestone_columns, milestones
 from flowmetrics.operators.reports import squad_project_match, surges_with_previous
-from flowmetrics.operators.tickets import ticket_facts_with_milestones
+from flowmetrics.operators.tickets import latest_squads, ticket_facts_with_milestones
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
 
-def _latest_squads(issues: DataFrame) -> DataFrame:
-    return issues.groupBy("issue_key").agg(F.max_by("squad", "updated").alias("squad"))
-
-
 def review_turnaround(visits: DataFrame, issues: DataFrame, target_hours: int = 24,
                       wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
     """Per squad: finished reviews, how many took longer than the target, and that
@@ -28,7 +24,7 @@ def review_turnaround(visits: DataFrame, issues: DataFrame, target_hours: int =
     per_ticket = visits.where(F.col("status") == wf.review_status).groupBy("issue_key").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("tenths") > 10 * target_hours).alias("_over"))
     return (
-        per_ticket.join(_latest_squads(issues), "issue_key", "left")
+        per_ticket.join(latest_squads(issues), "issue_key", "left")
         .groupBy("squad")
         .agg(F.sum("_n").alias("reviews"), F.sum("_over").alias("over_target"))
         .withColumn("over_target_pct", tenths_to_double(percent_tenths(F.col("over_target"), F.col("reviews"))))
@@ -152,7 +148,7 @@ def squad_scorecard(facts: DataFrame, visits: DataFrame, issues: DataFrame, inci
     stays = lambda status, name: [F.sum(F.when(F.col("status") == status, F.col("tenths"))).alias(f"_{name}"),
                                   F.count_if(F.col("status") == status).alias(f"_{name}_n")]
     per_ticket = visits.groupBy("issue_key").agg(*stays(wf.start_status, "staging"), *stays(wf.review_status, "review"))
-    waits = named(per_ticket.join(_latest_squads(issues), "issue_key", "left")).groupBy("squad").agg(
+    waits = named(per_ticket.join(latest_squads(issues), "issue_key", "left")).groupBy("squad").agg(
         *[F.sum(c).alias(c) for c in ("_staging", "_staging_n", "_review", "_review_n")])
     raised = (
         incidents.groupBy("project_key").agg(F.count(F.lit(1)).alias("_n"))

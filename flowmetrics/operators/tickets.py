@@ -38,6 +38,11 @@ def dedup_latest_issues(issues: DataFrame) -> DataFrame:
     )
 
 
+def latest_squads(issues: DataFrame) -> DataFrame:
+    """issue_key and squad of every ticket's latest snapshot."""
+    return issues.groupBy("issue_key").agg(F.max_by("squad", "updated").alias("squad"))
+
+
 def with_project_key(issues: DataFrame) -> DataFrame:
     """Adds ``project_key``: the ticket key's prefix."""
     return issues.withColumn("project_key", key_prefix(F.col("issue_key")))

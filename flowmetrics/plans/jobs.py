@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowmetrics.operators import changelog as cl
-from flowmetrics.operators import checks, flow, history, milestones, outcomes, reports, tickets, visits
+from flowmetrics.operators import (
+    checks, expectations, flow, history, linkage, milestones, outcomes, reports, scope, tickets, visits,
+)
 from flowmetrics.plans.folders import run_folder
 from flowmetrics.sources.csv import read_csv, write_csv
 from flowmetrics.sources.tables import Tables
@@ -317,6 +319,30 @@ def imported_time_in_status(spark: SparkSession, root: str, wf: Workflow = DEFAU
     return history.status_steps(Tables(spark, root).imported_changes, wf)
 
 
+def time_to_done(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Per squad: how long started work takes until done, unfinished tickets included."""
+    t = Tables(spark, root)
+    return expectations.time_to_done(t.issues, t.changelog, wf)
+
+
+def hours_left_by_status(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Expected hours until a ticket is finished, by squad and the status it is in."""
+    t = Tables(spark, root)
+    return expectations.hours_left_by_status(t.issues, t.changelog, wf)
+
+
+def sprint_scope_change(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """How much each sprint's scope moved after it began."""
+    t = Tables(spark, root)
+    return scope.sprint_scope_change(t.issues, t.changelog, t.sprints, wf)
+
+
+def squad_project_link(spark: SparkSession, root: str) -> DataFrame:
+    """Every squad with the one project whose name is most like its own."""
+    t = Tables(spark, root)
+    return linkage.squad_project_link(t.squads, t.projects)
+
+
 # Checks -------------------------------------------------------------------------
 
 def reconcile_rows(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
