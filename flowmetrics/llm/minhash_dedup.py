@@ -11,6 +11,9 @@ its members to one hub, the document with the fewest values of its own. Only
 documents that remain apart in a list are compared once more, under the rarest
 of all their shingles, which is a lossless filter. Every candidate pair passes
 the estimate from the union of both sketches, then exact Jaccard on full sets.
+Where many documents share such a shingle and still remain apart, they are copies
+that drifted too far from each other. These lists are compared in tiles, which hold the
+overlaps of all their documents as one matrix and pass on no more links than join them.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from flowmetrics.llm.hashing import mix, split_words, window_hashes, word_codes
 from flowmetrics.llm.storage import stored
 
 SKETCH = 64
+#: Longer lists are compared in tiles of at most so many documents and shingles.
+_CROWD, _TILE_DOCS, _TILE_SHINGLES = 64, 512, 400_000
 #: Standard errors that a sketch may fall short of a linked pair's expected overlap.
 _MARGIN = 5.5
 
@@ -112,6 +117,61 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, width: in
             .select("a", "b", "text_a", "text_b").mapInArrow(exact, "a long, b long"))
 
 
+def _overlaps(sets: pa.ListArray) -> np.ndarray:
+    """How many values every two of the sets have in common."""
+    size = len(sets)
+    owners = np.repeat(np.arange(size), np.diff(sets.offsets.to_numpy()))
+    _, values, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owners, values = owners[holders[values] > 1], values[holders[values] > 1]
+    order = np.argsort(values, kind="stable")
+    owners, values = owners[order], np.cumsum(np.diff(values[order], prepend=-1) > 0) - 1
+    common = np.zeros((size, size))
+    for begin in range(0, int(values[-1]) + 1 if len(values) else 0, 4096):
+        low, high = np.searchsorted(values, [begin, begin + 4096])
+        held = np.zeros((size, 4096), np.float32)
+        held[owners[low:high], values[low:high] - begin] = 1
+        common += held @ held.T
+    return common.astype(np.int64)
+
+
+def _links_of_tile(percent: int):
+    def compare(tile: pa.Table) -> pa.Table:
+        """Links between documents of different labels, as few as tie the same labels together."""
+        tile = tile.combine_chunks()
+        docs, labels, sizes = (tile[c].to_numpy() for c in ("doc", "label", "n"))
+        common = _overlaps(tile["values"].chunk(0))
+        alike = (100 + percent) * common >= percent * (sizes[:, None] + sizes[None, :])
+        alike &= labels[:, None] != labels[None, :]
+        parent = {label: label for label in labels.tolist()}
+
+        def root(label):
+            while parent[label] != label:
+                parent[label] = label = parent[parent[label]]
+            return label
+
+        links = []
+        for i, j in zip(*np.nonzero(np.triu(alike))):
+            x, y = root(int(labels[i])), root(int(labels[j]))
+            if x != y:
+                parent[x] = y
+                links.append((min(docs[i], docs[j]), max(docs[i], docs[j])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return compare
+
+
+def _tiled_links(members: DataFrame, crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within long lists: ``members`` has a row per list and document, ``crowded``
+    the number of each list's documents and of their shingles."""
+    blocks = F.ceil(F.greatest(F.col("members") / _TILE_DOCS, F.col("shingles") / _TILE_SHINGLES)).cast("int")
+    block = F.pmod(F.xxhash64("doc"), "blocks").cast("int")
+    tiles = (members.select("value", "doc", "label").join(crowded.select("value", blocks.alias("blocks")), "value")
+             .select("value", "doc", "label", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("value", "doc", "label", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
+    return (tiles.join(sets, "doc").groupBy("value", "x", "y")
+            .applyInArrow(_links_of_tile(percent), "a long, b long").distinct())
+
+
 def _pair(x: str, y: str) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
@@ -158,16 +218,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, id_colum
                 [batch.column("doc"), pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
                 names=["doc", "n", "values"])
 
-    full = (near.join(apart, "doc", "left_semi").select("doc", "text")
-            .mapInArrow(all_shingles, "doc long, n long, values array<long>")
-            .select("doc", "n", F.explode("values").alias("value")))
+    sets_of = lambda some: near.join(some, "doc", "left_semi").select("doc", "text").mapInArrow(
+        all_shingles, "doc long, n long, values array<long>")
+    full = sets_of(apart).select("doc", "n", F.explode("values").alias("value"))
     # the smaller document of a linked pair shares one of even fewer of its rarest shingles
     smaller = n - F.ceil(2 * percent * n / (100 + percent)) + 1 - F.col("own")
     rare = stored(_rarest(full, n, F.ceil(n * percent / 100)).withColumn("indexed", F.col("place") < smaller)
                   .join(apart, "doc"), "shingle_lists")
     main = rare.groupBy("value").agg(F.min_by("label", F.struct("own", "doc")).alias("main"), F.min("label").alias("low"),
-                                     F.max("label").alias("high")).where("low < high").select("value", "main")
-    x = rare.join(main, "value").where("label != main").alias("x")
+                                     F.max("label").alias("high"), F.count("*").alias("members"),
+                                     F.sum("n").alias("shingles")).where("low < high").drop("low", "high")
+    crowded = stored(main.where(F.col("members") > _CROWD), "crowded_lists")
+    in_crowd = rare.join(crowded.select("value"), "value", "left_semi")
+    x = rare.join(main.where(F.col("members") <= _CROWD), "value").where("label != main").alias("x")
     y = rare.alias("y")
     c = F.col
     x_smaller = F.struct(c("x.n"), c("x.doc")) < F.struct(c("y.n"), c("y.doc"))
@@ -177,7 +240,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, id_colum
                    & F.when(x_smaller, c("x.indexed")).otherwise(c("y.indexed"))
                    & ((100 + percent) * most >= percent * (c("x.n") + c("y.n"))))
             .select(*_pair("x.doc", "y.doc")).distinct())
-    more = stored(_verified(rest, near_sketches, near, width, percent), "near_links")
+    more = stored(_verified(rest, near_sketches, near, width, percent).unionByName(
+        _tiled_links(in_crowd, crowded, sets_of(in_crowd.select("doc").distinct()), percent)), "near_links")
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "first")
 
     component = F.coalesce("component", "first", "doc")

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from flowmetrics.llm import minhash_dedup
 from flowmetrics.llm.components import connected_components
 from flowmetrics.llm.minhash_dedup import near_duplicates
 
@@ -57,6 +58,21 @@ def test_groups_equal_those_of_all_pairs(spark, percent):
     assert sorted(map(tuple, got.collect())) == groups_directly(rows, percent, 5)
 
 
+@pytest.mark.parametrize("tile", [512, 20])
+def test_copies_that_drifted_apart(spark, monkeypatch, tile):
+    """Copies with several words changed each: few are alike, all share most shingles."""
+    monkeypatch.setattr(minhash_dedup, "_TILE_DOCS", tile)
+    rng = random.Random(tile)
+    base, rows = [f"w{i}" for i in range(150)], []
+    for i in range(260):
+        words = list(base)
+        for place in rng.sample(range(150), rng.choice([2, 2, 2, 3])):
+            words[place] = rng.choice(["x", "y", f"own{i}"])
+        rows.append((i, " ".join(words)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 80)
+    assert sorted(map(tuple, got.collect())) == groups_directly(rows, 80, 5)
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (None, "a b c d e f"), (9, "A b c d e f")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
