@@ -16,6 +16,7 @@ large bucket is cut into tiles that meet two by two.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -136,21 +137,8 @@ def _link_tiles(size: int, threshold: float):
     return link
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.9999, id_column: str = "vec_id",
-                 vector_column: str = "embedding") -> DataFrame:
-    """Group vectors whose cosine is at least ``threshold``, directly or through others.
-
-    Returns one row per input row: the id, ``n_links`` (other vectors linked directly),
-    ``component_id`` (the smallest id reachable by links, itself included) and ``kept``
-    (whether it is that smallest id). Ids are unique integers. A vector that is null or
-    zero, has a null or non-finite component or another length than the longest links
-    with nothing; so does a row without an id, which has a null component and is kept.
-    """
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    if size < 1:
-        return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
-                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+def _links_of_size(rows: DataFrame, size: int, threshold: float, recall: float) -> DataFrame:
+    """Links among the vectors of one length: id, links and component of every fit one."""
     units = stored(rows.mapInArrow(_unit_vectors(size), "id long, unit binary"), "unit_vectors")
     classes = stored(units.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                      .select("id", "copies", "unit"), "vector_classes")
@@ -175,7 +163,28 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.9
 
     members = (units.join(classes.withColumnRenamed("id", "first"), "unit").select("id", "first", "copies")
                .join(counts, "first", "left").join(groups, "first", "left"))
-    component = F.coalesce("component", "first", "id")
-    return rows.select("id").join(members, "id", "left").select(
-        F.col("id").alias(id_column), F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
+    return members.select("id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
+                          F.coalesce("component", "first").alias("component"))
+
+
+def near_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.9999, id_column: str = "vec_id",
+                 vector_column: str = "embedding") -> DataFrame:
+    """Group vectors whose cosine is at least ``threshold``, directly or through others.
+
+    Returns one row per input row: the id, ``n_links`` (other vectors linked directly),
+    ``component_id`` (the smallest id reachable by links, itself included) and ``kept``
+    (whether it is that smallest id). Ids are unique integers. A vector that is null or
+    zero, or has a null or non-finite component, links with nothing; so does a row
+    without an id, which has a null component and is kept. Vectors are compared with
+    those of their own length, one length after the other.
+    """
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    lengths = rows.groupBy(F.size("vector").alias("size")).count().where("size > 0 AND count > 1")
+    sizes = [row["size"] for row in lengths.sort("size").collect()]
+    found = [_links_of_size(rows, size, threshold, recall) for size in sizes]
+    links = reduce(DataFrame.unionByName, found) if found else rows.where("false").select(
+        "id", F.lit(0).cast("long").alias("links"), F.col("id").alias("component"))
+    component = F.coalesce("component", "id")
+    return rows.select("id").join(links, "id", "left").select(
+        F.col("id").alias(id_column), F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

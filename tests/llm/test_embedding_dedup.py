@@ -39,6 +39,13 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, tile):
         **groups_directly(ids, vectors, 0.9), **{i: (0, i, True) for i, _ in odd}}
 
 
+def test_each_length_has_links_of_its_own(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [3.0, 0.0, 0.0]), (6, [1.0] * 9)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False),
+                                       (6, 0, 6, True)]
+
+
 def test_pairs_right_at_the_threshold_are_found(spark):
     rng = np.random.default_rng(5)
     left, other = rng.standard_normal((2, 1000, 32))
