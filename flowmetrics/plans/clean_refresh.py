@@ -10,11 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowmetrics.operators.changelog import changelog_dedup
-from flowmetrics.operators.tickets import dedup_latest_issues
 from flowmetrics.plans.folders import run_folder
 from flowmetrics.plans.refresh import RefreshResult, delivery_refresh
 from flowmetrics.sources.outputs import check_replaceable
@@ -31,30 +30,25 @@ class CleanRefreshResult:
     refresh: RefreshResult
 
 
-def _unambiguous(projects: DataFrame) -> DataFrame:
-    """Projects whose key no other row holds."""
-    shared = projects.groupBy("project_key").count().where("count > 1")
-    return projects.join(shared, "project_key", "left_anti").select(projects.columns)
+#: What identifies a source's rows; rows that are equal in it are copies or older snapshots.
+_KEYS = {"issues": "issue_key", "changelog": "change_id", "incidents": "incident_id"}
 
 
-#: How each source's acceptable rows are found; sprints are taken as they are.
-_ACCEPT = {
-    "issues": dedup_latest_issues,
-    "changelog": changelog_dedup,
-    "incidents": lambda incidents: incidents.dropDuplicates(["incident_id"]),
-    "projects": _unambiguous,
-    "sprints": lambda sprints: sprints,
-}
-
-
-def _with_reason(name: str, rejected: DataFrame, clean: DataFrame) -> DataFrame:
-    """Rejected rows with their outcome. An issues row is outdated when its ticket's
-    clean row was updated later, else it is a copy of that row."""
-    if name == "issues":
-        latest = clean.select("issue_key", F.col("updated").alias("latest"))
-        reason = F.when(F.col("updated") < F.col("latest"), "outdated").otherwise("repeated")
-        return rejected.join(latest, "issue_key", "left").select(*rejected.columns, reason.alias("outcome"))
-    return rejected.withColumn("outcome", F.lit("ambiguous" if name == "projects" else "repeated"))
+def _judged(name: str, source: DataFrame) -> DataFrame:
+    """Every source row with its ``outcome``, from one pass over the rows of its key: the
+    first of the latest rows is accepted; sprints are taken as they are, and projects
+    whose key another row holds are ambiguous."""
+    if name == "sprints":
+        return source.withColumn("outcome", F.lit("accepted"))
+    if name == "projects":
+        rivals = F.count(F.lit(1)).over(Window.partitionBy("project_key"))
+        return source.withColumn("outcome", F.when(rivals > 1, "ambiguous").otherwise("accepted"))
+    same = Window.partitionBy(_KEYS[name])
+    age = "updated" if name == "issues" else _KEYS[name]
+    latest_first = F.row_number().over(same.orderBy(F.desc(age)))
+    return source.withColumn("_latest", F.max(age).over(same)).withColumn(
+        "outcome", F.when(latest_first == 1, "accepted").when(F.col(age) < F.col("_latest"), "outdated").otherwise("repeated")
+    ).drop("_latest")
 
 
 def _replace(df: DataFrame, path: str) -> DataFrame:
@@ -74,13 +68,14 @@ def clean_refresh(spark: SparkSession, root: str, out_dir: str, wf: Workflow = D
     out = out_dir.rstrip("/")
     counts = []
     for name in SOURCE_TABLES:
-        source = read_table(spark, root, name)
-        clean = _replace(_ACCEPT[name](source), f"{out}/clean/{name}.parquet")
-        outcomes = clean.select(F.lit("accepted").alias("outcome"))
+        # kept on disk for both writes, so that rows are shuffled once
+        judged = _judged(name, read_table(spark, root, name)).persist(StorageLevel.DISK_ONLY)
+        accepted = F.col("outcome") == "accepted"
+        outcomes = _replace(judged.where(accepted).drop("outcome"), f"{out}/clean/{name}.parquet").select(
+            F.lit("accepted").alias("outcome"))
         if name != "sprints":
-            # the rows left over, copies counted: aggregated before they are shuffled
-            rejected = _with_reason(name, source.exceptAll(clean), clean)
-            outcomes = outcomes.unionAll(_replace(rejected, f"{out}/quarantine/{name}").select("outcome"))
+            outcomes = outcomes.unionAll(_replace(judged.where(~accepted), f"{out}/quarantine/{name}").select("outcome"))
+        judged.unpersist()
         counts.append(outcomes.groupBy("outcome").agg(F.count("*").alias("rows"))
                       .select(F.lit(name).alias("table"), "outcome", "rows"))
     refresh = delivery_refresh(spark, f"{out}/clean", out, wf)

@@ -27,5 +27,9 @@ def squad_summary_roundtrip(spark: SparkSession, root: str, out_dir: str,
 
 
 def csv_roundtrip(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
-    """The squad summary written as a CSV extract in a new run folder and read back."""
-    return squad_summary_roundtrip(spark, root, run_folder(spark, "csv_roundtrip"), wf)
+    """The squad summary written as a CSV extract and read back, in place of the empty
+    extract that the run begins with, so that readers find a header from the start."""
+    out_dir, t = run_folder(spark, "csv_roundtrip"), Tables(spark, root)
+    no_facts = tickets.ticket_facts(t.issues, t.changelog, t.projects, wf).where("false")
+    write_csv(reports.squad_summary(no_facts), f"{out_dir}/squad_summary")
+    return squad_summary_roundtrip(spark, root, out_dir, wf)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowmetrics.operators import changelog as cl
 from flowmetrics.operators import (
-    checks, expectations, flow, history, linkage, milestones, outcomes, reports, scope, tickets, visits,
+    checks, expectations, flow, history, linkage, milestones, outcomes, pace, reports, routes, scope, sessions, tickets,
+    visits,
 )
 from flowmetrics.plans.folders import run_folder
 from flowmetrics.sources.csv import read_csv, write_csv
@@ -343,6 +344,22 @@ def squad_project_link(spark: SparkSession, root: str) -> DataFrame:
     return linkage.squad_project_link(t.squads, t.projects)
 
 
+def common_routes(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """The routes tickets commonly take through the workflow."""
+    return routes.common_routes(Tables(spark, root).changelog, wf=wf)
+
+
+def pace_changes(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Each squad's days divided into stretches of steady output."""
+    t = Tables(spark, root)
+    return pace.pace_changes(t.issues, t.changelog, wf)
+
+
+def work_sessions(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Bursts of work on each ticket."""
+    return sessions.work_sessions(Tables(spark, root).changelog, wf=wf)
+
+
 # Checks -------------------------------------------------------------------------
 
 def reconcile_rows(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
