@@ -101,7 +101,9 @@ def encode_texts(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_
 
 
 def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """Add ``decoded``, the bytes that the column ``ids`` stands for (null for null)."""
+    """Add ``decoded``, the bytes that the column ``ids`` stands for (null for null); a
+    column of that name is replaced."""
+    encoded = encoded.drop("decoded")
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
     schema = encoded.withColumn("decoded", F.lit(b"")).schema
     schema["decoded"].nullable = True

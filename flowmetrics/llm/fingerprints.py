@@ -74,11 +74,12 @@ def sample_signatures(texts: list[str | None]) -> list[str]:
 def fingerprint_texts(docs: DataFrame, columns: dict[str, str], batch_texts: int = 1000) -> DataFrame:
     """Add a fingerprint for each text column: ``columns`` maps text columns to new names.
 
-    The text columns themselves are left out of the result. Words are what stands
+    The text columns themselves are left out of the result, and a column that already
+    has a new name is replaced. Words are what stands
     between ASCII white space, A-Z in lower case. Null and blank texts share one
     fingerprint of zeros; equal texts have equal fingerprints.
     """
-    rest = [c for c in docs.columns if c not in columns]
+    rest = [c for c in docs.columns if c not in columns and c not in columns.values()]
     schema = docs.select(*[F.col(f"`{c}`") for c in rest], *[F.lit("").cast("string").alias(n) for n in columns.values()]).schema
 
     def sign(batches):

@@ -107,7 +107,8 @@ def judge_quality(docs: DataFrame, sample_rows: int = 20_000, abusive_terms: Ite
     """Judge every document.
 
     The label model uses the votes on all documents; the linear scorer is fitted on
-    about ``sample_rows`` of them, picked by a hash of the id. Returns one row per input
+    about ``sample_rows`` of them, picked by a hash of the id; rows without an id are
+    judged, but never picked. Returns one row per input
     row: the id, ``votes`` (bits, see ``HEURISTICS``), ``weak_label`` and ``score`` (the
     label model's and the scorer's probability that it is unfit) and ``kept`` (score
     below one half). Texts that are null or have no word are never kept. Repeated rows
@@ -134,7 +135,7 @@ def judge_quality(docs: DataFrame, sample_rows: int = 20_000, abusive_terms: Ite
                 names=["votes", "features"])
 
     total = max(1, int(patterns["count"].sum()))
-    train = (texts.where(F.pmod(F.xxhash64("id"), F.lit(total)) < sample_rows).select("text")
+    train = (texts.where(F.col("id").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(total)) < sample_rows)).select("text")
              .mapInArrow(sample, "votes int, features array<int>").toPandas())
     # in order of content, so that a run repeats its result whatever order rows arrive in
     train = train.iloc[np.lexsort(([len(x) for x in train["features"]], [int(np.sum(x)) for x in train["features"]]))]

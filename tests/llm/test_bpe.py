@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from flowmetrics.llm.bpe import SPLIT_PATTERN, TreeEncoder, decode_tokens, encode_texts, read_ranks
 
@@ -40,7 +41,7 @@ def test_joins_give_the_ids_of_the_whole_text(ranks):
 def test_round_trip_of_a_table(spark, ranks):
     rows = [(i, t) for i, t in enumerate(made_up_texts())] + [(900, None), (None, "x"), (3, "twice"), (3, "twice")]
     encoded = encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), ranks)
-    got = decode_tokens(encoded, ranks).collect()
+    got = decode_tokens(encoded.withColumn("decoded", F.lit(1)), ranks).collect()
     assert sorted((str(r.doc_id), bytes(r.decoded)) for r in got) == sorted((str(i), (t or "").encode()) for i, t in rows)
     assert all(r.n_tokens == len(np.frombuffer(r.ids, "<u4")) for r in got)
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0

@@ -29,6 +29,12 @@ def test_likeness_estimates_the_similarity(spark):
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.07
 
 
+def test_replaces_a_column_of_the_new_name(spark):
+    rows = [(1, "a b", "old", 5), (2, "a " * 400_000, None, 6)]
+    got = fingerprint_texts(spark.createDataFrame(rows, "doc_id long, text string, print string, n int"), {"text": "print"})
+    assert got.columns == ["doc_id", "n", "print"] and {len(r.print) for r in got.collect()} == {256}
+
+
 def test_equal_missing_and_empty_texts(spark):
     rows = [(1, "A b a"), (1, "A b a"), (2, "a B\ta"), (3, None), (4, ""), (None, " ")]
     got = fingerprint_texts(spark.createDataFrame(rows, "doc_id long, text string"), {"text": "print"}).collect()

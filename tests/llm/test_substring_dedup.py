@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from flowmetrics.llm import hashing
 from flowmetrics.llm.substring_dedup import remove_repeated_passages
 
 
@@ -34,8 +35,9 @@ def made_up_texts(seed):
     return rows + [(1000 + i, rows[10][1]) for i in range(20)]
 
 
-@pytest.mark.parametrize("window", [5, 12, 35])
-def test_removes_what_a_direct_count_removes(spark, window):
+@pytest.mark.parametrize("window, segment", [(5, 1 << 17), (12, 1 << 17), (35, 1 << 17), (12, 50)])
+def test_removes_what_a_direct_count_removes(spark, monkeypatch, window, segment):
+    monkeypatch.setattr(hashing, "SEGMENT", segment)  # the last case cuts every text many times
     rows = made_up_texts(window)
     got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), window).select(
         "document.doc_id", "kept", "n_words", "n_removed").collect()

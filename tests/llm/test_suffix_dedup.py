@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from flowmetrics.llm import hashing
 from flowmetrics.llm.suffix_dedup import remove_repeated_bytes
 
 
@@ -35,8 +36,9 @@ def made_up_texts(seed):
     return rows + [(1000 + i, rows[10][1]) for i in range(20)]
 
 
-@pytest.mark.parametrize("window", [16, 45, 100])
-def test_removes_what_a_direct_search_removes(spark, window):
+@pytest.mark.parametrize("window, segment", [(16, 1 << 17), (45, 1 << 17), (100, 1 << 17), (45, 50)])
+def test_removes_what_a_direct_search_removes(spark, monkeypatch, window, segment):
+    monkeypatch.setattr(hashing, "SEGMENT", segment)  # the last case cuts every text many times
     rows = made_up_texts(window)
     got = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), window).select(
         "document.doc_id", "kept", "n_bytes", "n_removed", "n_spans").collect()
