@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowmetrics.operators import changelog as cl
 from flowmetrics.operators import (
-    checks, expectations, flow, history, linkage, milestones, outcomes, pace, reports, routes, scope, sessions, tickets,
-    visits,
+    balance, checks, expectations, flow, forecast, history, linkage, milestones, outcomes, pace, reports, routes, scope,
+    sessions, tickets, visits,
 )
 from flowmetrics.plans.folders import run_folder
 from flowmetrics.sources.csv import read_csv, write_csv
@@ -360,6 +360,23 @@ def work_sessions(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLO
     return sessions.work_sessions(Tables(spark, root).changelog, wf=wf)
 
 
+def reviewer_load(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Who carries the reviews, and how long they wait."""
+    t = Tables(spark, root)
+    return balance.reviewer_load(t.changelog, t.people, wf)
+
+
+def priority_gap(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """By how much priority work is faster, overall and within the same squads."""
+    return balance.priority_gap(_facts(Tables(spark, root), wf))
+
+
+def delivery_forecast(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Days each squad needs for its open tickets, judged by its recent output."""
+    t = Tables(spark, root)
+    return forecast.delivery_forecast(t.issues, t.changelog, wf)
+
+
 # Checks -------------------------------------------------------------------------
 
 def reconcile_rows(spark: SparkSession, root: str, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:

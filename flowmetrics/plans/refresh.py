@@ -11,6 +11,7 @@ the raw log.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from flowmetrics.operators import changelog as cl
 from flowmetrics.operators import checks, milestones, reports, tickets, visits
 from flowmetrics.plans.folders import run_folder
 from flowmetrics.sources.csv import write_csv
-from flowmetrics.sources.outputs import check_replaceable
+from flowmetrics.sources.outputs import check_replaceable, publish_together
 from flowmetrics.sources.tables import Tables
 from flowmetrics.workflow import DEFAULT_WORKFLOW, Workflow
 
@@ -50,7 +51,12 @@ def delivery_refresh(spark: SparkSession, root: str, out_dir: str,
                      wf: Workflow = DEFAULT_WORKFLOW) -> RefreshResult:
     """Model, reconcile and (only on success) publish the five CSV extracts
     to ``<out_dir>/<extract>``. Re-running on the same inputs rewrites the
-    extracts with identical content."""
+    extracts with identical content.
+
+    All five are written before the first is moved to its place, so readers never
+    see extracts of two runs for longer than the moves take, and a failure leaves
+    the earlier ones as they were. Those that a run replaced stay under
+    ``<out_dir>/_runs/<run>/replaced``."""
     t = Tables(spark, root)
     for source in (t.issues, t.changelog, t.incidents, t.projects, t.sprints):
         source.limit(1).collect()  # a missing or unreadable source fails the run before any work
@@ -84,10 +90,11 @@ def delivery_refresh(spark: SparkSession, root: str, out_dir: str,
         "sprint_quality": (reports.sprint_quality(throughput, matches, t.incidents), True),
         "priority_comparison": (reports.priority_comparison(facts), True),
     }
-    paths = {}
+    out = out_dir.rstrip("/")
+    paths, run = {name: f"{out}/{name}" for name in outputs}, f"{out}/_runs/{uuid.uuid4().hex}"
     for name, (df, single) in outputs.items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        write_csv(df, paths[name], single_file=single)
+        write_csv(df, f"{run}/{name}", single_file=single)
+    publish_together(spark, {f"{run}/{name}": path for name, path in paths.items()}, f"{run}/replaced")
     return RefreshResult(checks_df, published=True, extracts=paths)
 
 

@@ -10,7 +10,7 @@ key prefix itself (the rule ``issue_priority`` states) instead of joining
 issues to the ``issue_priority`` view on the ticket key: that self-join would
 square the rows of a repeated ticket key.
 
-``time_in_status`` splits the largest tickets into time slices, as the
+``time_in_status`` splits the largest tickets into slices, as the
 DataFrame operator does, so one very busy ticket never lands in one task.
 """
 
@@ -40,25 +40,27 @@ def _q(text: str) -> str:
 
 
 def _time_in_status_sql(wf: Workflow, visit: str) -> str:
-    """Visits with hot tickets cut into time slices, as the DataFrame operator
-    does: tickets above the threshold are split by time,
-    and a trailer row per slice carries the next slice's first move, so the
-    last visit of each slice still sees its successor."""
+    """Visits with hot tickets cut into slices, as the DataFrame operator does: a hashed
+    sample of the moves gives the points, by time and change number, at which a busy
+    ticket's slices begin, so that many moves at one instant are cut too. A trailer row
+    per slice carries the next slice's first move, so the last visit of each slice still
+    sees its successor."""
+    one_in = max(1, wf.rows_per_split // 50)
+    point = "named_struct('at', changed_at, 'tie', change_id)"
     return f"""
             WITH moves AS (
                 SELECT issue_key, to_status_canon, from_status_canon, changed_at, change_id FROM canonical_changelog
+            ), sampled AS (
+                SELECT issue_key, points, CAST(CEIL(SIZE(points) * {one_in} / {wf.rows_per_split}) AS INT) AS parts
+                FROM (SELECT issue_key, SORT_ARRAY(COLLECT_LIST({point})) AS points
+                      FROM moves WHERE PMOD(XXHASH64(changed_at, change_id), {one_in}) = 0 GROUP BY issue_key)
+                WHERE SIZE(points) * {one_in} > {wf.hot_key_rows}
             ), hot AS (
-                SELECT issue_key, t0, t1, CAST(CEIL(n / {wf.rows_per_split}) AS BIGINT) AS parts
-                FROM (SELECT issue_key, COUNT(*) AS n, MIN(unix_micros(changed_at)) AS t0,
-                             MAX(unix_micros(changed_at)) AS t1
-                      FROM moves GROUP BY issue_key)
-                WHERE n > {wf.hot_key_rows}
+                SELECT issue_key, TRANSFORM(SEQUENCE(0, parts - 1), i -> points[CAST(FLOOR(i * SIZE(points) / parts) AS INT)]) AS cuts
+                FROM sampled
             ), sliced AS (
-                SELECT m.*, h.parts IS NOT NULL AS hot,
-                       CASE WHEN h.parts IS NULL THEN 0 ELSE LEAST(CAST(FLOOR(
-                           CAST(unix_micros(m.changed_at) - h.t0 AS DOUBLE)
-                           / (CAST(h.t1 - h.t0 + 1 AS DOUBLE) / CAST(h.parts AS DOUBLE))) AS BIGINT), h.parts - 1)
-                       END AS slice
+                SELECT m.*, h.cuts IS NOT NULL AS hot,
+                       CASE WHEN h.cuts IS NULL THEN 0 ELSE SIZE(FILTER(h.cuts, c -> c <= {point})) END AS slice
                 FROM moves m LEFT JOIN hot h ON h.issue_key = m.issue_key
             ), trailers AS (
                 SELECT issue_key, slice, next_first FROM (

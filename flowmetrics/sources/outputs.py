@@ -47,3 +47,32 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
     jvm, p, fs = _fs(spark, path)
     if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
         fs.delete(p, True)
+
+
+def publish_together(spark: SparkSession, staged: dict[str, str], replaced: str) -> None:
+    """Move staged folders to their places, all or none: ``staged`` maps each folder to
+    its place. Earlier outputs are moved below ``replaced``, and everything is moved back
+    when a move fails or a place holds something else than an earlier output."""
+    done = []
+
+    def move(source: str, target: str) -> None:
+        jvm, start, fs = _fs(spark, source)
+        end = jvm.org.apache.hadoop.fs.Path(target)
+        fs.mkdirs(end.getParent())
+        if not fs.rename(start, end):
+            raise OSError(f"cannot move {source} to {target}")
+
+    try:
+        for source, place in staged.items():
+            check_replaceable(spark, place)
+            _, path, fs = _fs(spark, place)
+            if fs.exists(path):
+                earlier = f"{replaced}/{path.getName()}"
+                move(place, earlier)
+                done.append((place, earlier))
+            move(source, place)
+            done.append((source, place))
+    except Exception:
+        for source, target in reversed(done):
+            move(target, source)
+        raise

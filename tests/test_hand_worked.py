@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from flowmetrics.operators.balance import priority_gap
 from flowmetrics.plans import jobs
 
 import fixtures
@@ -39,6 +40,8 @@ EXPECTED = {
     "throughput_by_completion_sprint": {("S1", "Payments", 3), ("S1", "Website", 2), ("S1", "Operations", 1)},
     "assignee_summary": {(f"u-{key}", "Ada" if key == "PAY-1" else None, 1, int(hours is not None), hours)
                          for key, hours in CYCLES.items()},
+    # reviews of 20, 3 and 24 hours, the second sent back
+    "reviewer_load": {("acct-1", None, 3, 1, 15.7, 100.0)},
     "reopen_rate": {("Payments", 3, 1, 33.3), ("Website", 2, 1, 50.0), ("Operations", 1, 0, 0.0)},
     "flow_efficiency": {("Payments", 36.0, 47.0, 43.4), ("Website", 0.3, 0.0, 100.0), ("Operations", 6.0, 0.0, 100.0)},
     "aging_wip": {("PAY-3", "Payments", "In Review", at(0), at(30), 30.0), ("WEB-2", "Website", "Staging", at(3), at(30), 27.0)},
@@ -68,6 +71,16 @@ def test_names_of_assignees(spark, root):
     assert facts == {key: (hours, "Ada" if key == "PAY-1" else None) for key, hours in CYCLES.items()}
 
 
+def test_priority_gap(spark):
+    # made-up cycle times: Fast has most priority work, Slow treats it no better
+    facts = spark.createDataFrame(
+        [("Fast", "Yes", 10.0)] * 3 + [("Fast", None, 12.0), ("Slow", "Yes", 40.0)] + [("Slow", "No", 40.0)] * 3
+        + [("Alone", "Yes", 1.0), ("Slow", "Yes", None), (None, "No", 5.0)], "squad string, is_priority string, cycle_time_hours double")
+    # 132 / 4 against 70 / 4 hours; within squads 2 hours for three tickets and none for one
+    assert [tuple(r) for r in priority_gap(facts).collect()] == [(2, 4, 4, 15.5, 1.5, 14.0)]
+    assert [tuple(r) for r in priority_gap(facts.where("squad = 'Alone'")).collect()] == [(0, 0, 0, None, None, None)]
+
+
 def test_copies_and_older_snapshots_change_nothing(spark, root, tmp_path):
     """The log delivered twice, and every ticket once more as it was two hours before."""
     tables = fixtures.frames(spark)

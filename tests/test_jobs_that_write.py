@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,23 @@ def test_refresh_publishes_five_extracts(spark, scratch):
     assert open(glob.glob(f"{out}/squad_summary/*.csv")[0], newline="").read() == text and again.published
 
 
+def test_failed_publishing_leaves_the_earlier_extracts(spark, scratch):
+    root = fixtures.write_tables(spark, f"{scratch}/in")
+    delivery_refresh(spark, root, f"{scratch}/out")
+    read = lambda: {p.name: "".join(x.read_text() for x in sorted(p.glob("part-*"))) for p in Path(f"{scratch}/out").iterdir()
+                    if p.name[0] != "_"}
+    before = read()
+    # the last extract's place is taken by something that is no extract
+    Path(f"{scratch}/out/priority_comparison").rename(f"{scratch}/kept")
+    Path(f"{scratch}/out/priority_comparison").mkdir()
+    Path(f"{scratch}/out/priority_comparison/notes.txt").write_text("own")
+    for name in ("issues", "changelog"):  # other rows than before
+        fixtures.frames(spark)[name].where("issue_key LIKE 'PAY%'").write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+    with pytest.raises(FileExistsError):
+        delivery_refresh(spark, root, f"{scratch}/out")
+    assert {**read(), "priority_comparison": before["priority_comparison"]} == before
+
+
 def test_refresh_refuses_on_fan_out(spark, scratch):
     doubled = fixtures.PROJECTS + [("PPM-9", "Payments again", "PAY", "Funded", "Yes")]
     root = fixtures.write_tables(spark, f"{scratch}/tables", projects=doubled)
@@ -186,6 +204,20 @@ def test_time_in_status_view_splits_hot_tickets(spark, data_root):
     assert split == rows(time_in_status(spark.table("changelog")))
 
 
+def test_time_in_status_view_splits_a_burst(spark):
+    from flowmetrics import Workflow
+
+    # made-up import: 200 moves at one instant, then one an hour later
+    t0 = dt.datetime(2025, 3, 1)
+    rows = [("B-1", "status", None, "Staging", t0 + dt.timedelta(hours=i // 200), i, "a", t0) for i in range(201)]
+    spark.createDataFrame(rows, SCHEMAS["changelog"]).createOrReplaceTempView("changelog")
+    spark.createDataFrame([], SCHEMAS["issues"]).createOrReplaceTempView("issues")
+    spark.createDataFrame([], SCHEMAS["projects"]).createOrReplaceTempView("projects")
+    register_views(spark, Workflow(hot_key_rows=50, rows_per_split=20))
+    hours = [r.hours_in_status for r in spark.table("time_in_status").collect()]
+    assert sorted(hours, key=str) == [0.0] * 199 + [1.0, None]
+
+
 def test_incident_stream_runs_continuously(spark, scratch):
     df = spark.createDataFrame(fixtures.INCIDENTS, SCHEMAS["incidents"])
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
