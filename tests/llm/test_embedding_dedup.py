@@ -39,6 +39,16 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, tile):
         **groups_directly(ids, vectors, 0.9), **{i: (0, i, True) for i, _ in odd}}
 
 
+@pytest.mark.parametrize("dealt", [1, 64_000_000])
+def test_many_buckets_lose_no_link(spark, monkeypatch, dealt):
+    monkeypatch.setattr(embedding_dedup, "BUCKET", 60)
+    monkeypatch.setattr(embedding_dedup, "DEALT", dealt)
+    vectors = made_up_vectors().astype("float32")
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(rows).collect()}
+    assert got == groups_directly(range(len(vectors)), vectors.astype(float), 0.9)
+
+
 def test_each_length_has_links_of_its_own(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [3.0, 0.0, 0.0]), (6, [1.0] * 9)]
     got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
