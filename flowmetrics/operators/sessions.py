@@ -18,9 +18,10 @@ def sessions_by_day(changelog: DataFrame, gap_hours: int = GAP_HOURS, wf: Workfl
                       (F.col("field") == wf.status_field).alias("move"), F.col("author_id").alias("author"))
     days = changelog.groupBy("issue_key", day_index(F.col("changed_at")).alias("day")).agg(
         F.array_sort(F.collect_set(change)).alias("changes"))
-    at = lambda i: F.get(F.col("changes.at"), i)
-    begins = F.filter(F.sequence(F.lit(0), F.size("changes") - 1),
-                      lambda i: (i == 0) | (at(i) - at(i - 1) >= gap_hours * MICROS_PER_HOUR))
+    # each change beside the one before it, so that a busy day costs one pass and no lookups by position
+    after_gap = F.zip_with(F.slice("changes", 2, F.size("changes")), "changes",
+                           lambda change, before: change["at"] - before["at"] >= gap_hours * MICROS_PER_HOUR)
+    begins = F.concat(F.array(F.lit(0)), F.array_compact(F.transform(after_gap, lambda new, i: F.when(new, i + 1))))
     parts = F.transform("begins", lambda begin, k: F.slice(
         F.col("changes"), begin + 1, F.coalesce(F.get(F.col("begins"), k + 1), F.size("changes")) - begin))
     sessions = F.transform("parts", lambda part: F.struct(
