@@ -40,8 +40,9 @@ def reviews_by_day(changelog: DataFrame, wf: Workflow = DEFAULT_WORKFLOW) -> Dat
             F.coalesce(canonical_status(F.col("to_status"), wf) == wf.review_status, F.lit(False)).alias("review")).alias("move"))
     # one list per ticket and day
     days = moves.groupBy("issue_key", "day").agg(F.array_sort(F.collect_set("move")).alias("moves"))
-    ends = F.transform("moves", lambda move, i: F.struct(
-        move["change_id"].alias("change_id"), move["at"].alias("entered"), F.get(F.col("moves.at"), i + 1).alias("left"),
+    # each move beside the next, so that a busy day costs one pass and no lookups by position
+    ends = F.zip_with("moves", F.slice("moves", 2, F.size("moves")), lambda move, following: F.struct(
+        move["change_id"].alias("change_id"), move["at"].alias("entered"), following["at"].alias("left"),
         move["review"].alias("review")))
     kept = F.transform(F.filter(ends, lambda r: r["review"]), lambda r: F.struct(
         r["change_id"].alias("change_id"), r["entered"].alias("entered"), r["left"].alias("left")))

@@ -7,6 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from flowmetrics.operators.sessions import sessions_by_day
+from flowmetrics.streaming.overdue import reviews_by_day
 
 CHANGES = 40_000
 MIDNIGHT = 1_736_121_600_000_000  # 2025-01-06, in microseconds
@@ -32,3 +33,11 @@ def test_sessions_of_a_busy_day(spark):
     assert [tuple(s) for s in day.sessions] == [
         (MIDNIGHT, MIDNIGHT + (half - 1) * second, half, half, ["a"]),
         (later, later + (half - 1) * second, half, half, ["a"])]
+
+
+def test_reviews_of_a_busy_day(spark):
+    began = time.monotonic()
+    [day] = reviews_by_day(busy_day(spark)).collect()
+    assert time.monotonic() - began < 30
+    assert [r.change_id for r in day.reviews] == list(range(0, CHANGES, 2))
+    assert all(r.left - r.entered == 1_000_000 for r in day.reviews)
