@@ -72,3 +72,25 @@ def test_suspects_of_arriving_tables(spark, scratch, ahead):
     kept = spark.read.parquet(f"{scratch}/work/kept")
     newest = kept.agg(F.max("batch_id")).first()[0]
     assert 0 < kept.where(F.col("batch_id") == newest).count() < 400
+
+
+def most_rows(node):
+    """The most rows that any step of an executed plan gave out."""
+    metric, children = node.metrics().get("numOutputRows"), node.children()
+    own = metric.get().value() if metric.isDefined() else 0
+    return max([own, *(most_rows(children.apply(i)) for i in range(children.size()))])
+
+
+def test_busy_projects_do_not_multiply_rows(spark):
+    done = [("PAY", f"PAY-{i}", i, at(i / 3600)) for i in range(3600)]
+    incidents = [(f"I{i}", "PAY", None, None, at(0.9 + i / 3600)) for i in range(200)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = incident_suspects(spark.createDataFrame(incidents, SCHEMAS["incidents"]),
+                                  spark.createDataFrame(done, "project_key string, issue_key string, change_id long, done_at timestamp"))
+        rows = found.collect()
+        assert {r.change_id for r in rows if r.incident_id == "I7"} == set(range(3243, 3248)) and len(rows) == 1000
+        assert most_rows(found._jdf.queryExecution().executedPlan()) < 2 * (len(done) + len(incidents))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
