@@ -89,6 +89,48 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LOWERED = _BYTE_CODES[[x + 32 * (65 <= x <= 90) for x in range(256)]]
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)])
+
+
+_FORWARD = (_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64))
+_POWERS = [_powers(x, SEGMENT) for x in _FORWARD]
+
+
+def lowered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a text column end to end: a 64-bit hash of each, with A-Z in lower case,
+    its last byte, and where each row's words begin and end. Words stand between ASCII white space."""
+    data, edges = text_bytes(texts)
+    codes, begins, last, at = [], [], [], 0
+    while at < len(data):
+        size = SEGMENT
+        while at + size < len(data) and not _BLANK[data[at : at + size]].any():
+            size *= 2  # a word longer than a stretch
+        part = data[at : at + size]
+        if at + size < len(data):
+            part = part[: np.flatnonzero(_BLANK[part])[-1] + 1]
+        # words begin after white space and where a row begins
+        inside = np.r_[False, ~_BLANK[part], False]
+        cut = inside[1:] != inside[:-1]
+        row = edges[np.searchsorted(edges, at, "right") : np.searchsorted(edges, at + len(part))] - at
+        joined = inside[row] & inside[row + 1]
+        cut[row[joined]] = True
+        starts, stops = np.flatnonzero(cut & inside[1:]), np.flatnonzero(cut & inside[:-1])
+        forward, backward = _POWERS if len(part) <= SEGMENT else [_powers(x, len(part)) for x in _FORWARD]
+        sums = np.r_[np.uint64(0), np.cumsum(_LOWERED[part] * forward[: len(part)])]
+        codes.append(mix((sums[stops] - sums[starts]) * backward[starts]))
+        begins.append(starts + at)
+        last.append(part[stops - 1])
+        at += len(part)
+    if not codes:
+        return np.empty(0, np.uint64), np.empty(0, np.uint8), np.zeros(len(edges), np.int64)
+    return np.concatenate(codes), np.concatenate(last), np.searchsorted(np.concatenate(begins), edges)
+
+
 def winnowed_runs(codes: np.ndarray, offsets: np.ndarray, window: int, gram: int):
     """Cut the windows of many documents into runs that share an anchor.
 

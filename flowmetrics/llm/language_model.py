@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.hashing import split_words, word_codes
+from flowmetrics.llm.hashing import lowered_words
 from flowmetrics.llm.storage import stored
 
 HIDDEN, PER_CLASS, HEAD_CLASSES, ENDINGS = 32, 64, 48, 32
@@ -39,16 +39,28 @@ SCORE_TOKENS = 8192
 #: Words whose counts every task holds; all others are looked up by a join.
 COMMON = 100_000
 _END = np.uint64(1)
+#: The bits of a hash below those that choose its slot.
+_SLOT = np.uint64(44)
+#: Runs of rows up to this length are summed together.
+_SHORT = 12
 _SHAPES = {"inputs": (START + 1, 2 * HIDDEN), "gates": (2 * HIDDEN, HIDDEN), "classes": (CLASSES, HIDDEN),
            "class_bias": (CLASSES,), "words": (HEAD, HIDDEN), "word_bias": (HEAD,)}
 _BLOCK = 8192
 
 
-def _tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and the end mark, and the class of each by its last byte."""
-    words = split_words(text, lower=True)
-    endings = np.frombuffer(bytes([w[-1] for w in words]) + b"\0", np.uint8).astype(np.int64) % ENDINGS
-    return np.r_[word_codes(words), _END], endings
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all texts' words, with an end mark after each text, the class of each by
+    its last byte, and where each text begins."""
+    codes, last, offsets = lowered_words(texts)
+    endings = np.insert(last.astype(np.int64) % ENDINGS, offsets[1:], 0)
+    return np.insert(codes, offsets[1:], _END), endings, offsets + np.arange(len(offsets))
+
+
+def _parts(batches):
+    """Arrow batches in parts of a bounded number of documents."""
+    for batch in batches:
+        for at in range(0, len(batch), 2000):
+            yield batch.slice(at, 2000)
 
 
 class Vocabulary:
@@ -60,13 +72,22 @@ class Vocabulary:
         rank[order] = np.arange(len(codes))
         by_code = np.argsort(codes)
         self.codes, self.counts, self.rank = codes[by_code], counts[by_code], rank[by_code]
+        # the most frequent word of each slot is found at once, others of its slot by a search
+        slots = (self.codes >> _SLOT).astype(np.int64)
+        self.slots, by_rank = np.full(1 << (64 - int(_SLOT)), -1, np.int32), np.argsort(-self.rank)
+        self.slots[slots[by_rank]] = by_rank
+        self.crowded = np.bincount(slots, minlength=len(self.slots)) > 1
 
     def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts (0 where unknown) and ranks (beyond ``HEAD`` where unknown)."""
         if not len(self.codes):
             return np.zeros(len(codes), np.int64), np.full(len(codes), HEAD)
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        slot = (codes >> _SLOT).astype(np.int64)
+        at = self.slots[slot]
         known = self.codes[at] == codes
+        rest = np.flatnonzero(~known & self.crowded[slot])
+        at[rest] = np.minimum(np.searchsorted(self.codes, codes[rest]), len(self.codes) - 1)
+        known[rest] = self.codes[at[rest]] == codes[rest]
         return np.where(known, self.counts[at], 0), np.where(known, self.rank[at], HEAD)
 
     def ids(self, codes: np.ndarray, endings: np.ndarray) -> np.ndarray:
@@ -87,89 +108,125 @@ def first_weights(vocabulary: Vocabulary, ending_totals: np.ndarray) -> dict[str
     return out
 
 
-def _softmax(x: np.ndarray, place: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probabilities at ``place``, with one token per column. Leaves all exponentials
-    in ``x`` and returns the column sums that make them probabilities."""
-    x -= x.max(axis=0)
-    chosen = x[place]
-    sums = np.exp(x, out=x).sum(axis=0)
-    return chosen - np.log(sums), sums
+def _softmax(x: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probabilities at ``column``, with one token per row, all exponentials, and the
+    row sums that make them probabilities."""
+    chosen = x[np.arange(len(x)), column]
+    with np.errstate(over="ignore"):
+        likely = np.exp(x)
+        sums = likely @ np.ones(x.shape[1], x.dtype)
+    if len(x) and not (sums.min() > 1e-30 and sums.max() < 1e30):  # out of range without a shift
+        top = x.max(axis=1)
+        likely = np.exp(x - top[:, None])
+        chosen, sums = chosen - top, likely.sum(axis=1)
+    return chosen - np.log(sums), likely, sums
+
+
+def _sums_of_runs(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows: short runs together, a row of each at a time."""
+    lengths = np.diff(np.r_[starts, len(rows)])
+    out = rows[starts]
+    for i in range(1, _SHORT):
+        longer = np.flatnonzero((lengths > i) & (lengths <= _SHORT))
+        out[longer] += rows[starts[longer] + i]
+    for i in np.flatnonzero(lengths > _SHORT):
+        np.add.reduce(rows[starts[i] : starts[i] + lengths[i]], axis=0, out=out[i])
+    return out
 
 
 def _window(w: dict, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, learn: bool):
     """Run (steps, lanes) tokens; a target of -1 is none. Returns the last state, every
-    target's log-likelihood (without the share within an ending) and, to learn, the gradients."""
+    target's log-likelihood (without the share within an ending) and, to learn, the
+    gradients and the inputs that have any."""
     (steps, lanes), half = inputs.shape, HIDDEN
     given = np.ascontiguousarray(w["inputs"][inputs].transpose(0, 2, 1))
-    carry = (inputs != START).astype(np.float32)  # a text starts from an empty state
-    states = np.empty((half, steps, lanes), np.float32)
-    kept = []
+    given[:, :half] *= 0.5  # a gate is (1 + tanh(x / 2)) / 2
+    kind, gates = given.dtype, w["gates"].copy()
+    gates[:half] *= 0.5
+    carry = (inputs != START).astype(kind)  # a text starts from an empty state
+    states, befores, opens, news = np.empty((4, steps, half, lanes), kind)
+    aheads = np.empty((steps, 2 * half, lanes), kind)
     for t in range(steps):
-        before = state * carry[t]
-        ahead = w["gates"] @ before
-        gate = np.tanh(0.5 * (given[t, :half] + ahead[:half]))
+        before, ahead, gate, new = befores[t], aheads[t], opens[t], news[t]
+        np.multiply(state, carry[t], out=before)
+        np.matmul(gates, before, out=ahead)
+        np.add(given[t, :half], ahead[:half], out=gate)
+        np.tanh(gate, out=gate)
         gate *= 0.5
         gate += 0.5
-        new = np.tanh(given[t, half:] + gate * ahead[half:])
-        state = before + gate * (new - before)
-        states[:, t] = state
-        if learn:
-            kept.append((before, gate, new, ahead[half:]))
+        np.multiply(gate, ahead[half:], out=new)
+        new += given[t, half:]
+        np.tanh(new, out=new)
+        state = np.subtract(new, before, out=states[t])
+        state *= gate
+        state += before
 
     target = targets.ravel()
-    group = np.where(target < HEAD, target // PER_CLASS, target - HEAD + HEAD_CLASSES)
-    order = np.argsort(group.astype(np.int8), kind="stable")
-    order = order[np.count_nonzero(target < 0) :]
+    group = np.where(target < HEAD, target // PER_CLASS, target - HEAD + HEAD_CLASSES).astype(np.int8)
+    order = np.argsort(group, kind="stable")[np.count_nonzero(target < 0) :]
     group, target = group[order], target[order]
-    hidden = states.reshape(half, -1)[:, order]
-    place = (group, np.arange(len(order)))
-    slope = w["classes"] @ hidden
-    slope += w["class_bias"][:, None]
-    scores, sums = _softmax(slope, place)
+    hidden = np.ones((len(order), half + 1), kind)  # the last column meets the biases
+    hidden[:, :half] = states.transpose(0, 2, 1).reshape(-1, half)[order]
+    scores, slope, sums = _softmax(hidden @ np.c_[w["classes"], w["class_bias"]].T, group)
     if learn:
-        grad = {name: np.zeros_like(x) for name, x in w.items()}
-        slope /= sums
-        slope[place] -= 1
-        grad["classes"], grad["class_bias"] = slope @ hidden.T, slope.sum(axis=1)
-        back = w["classes"].T @ slope
-    ends = np.searchsorted(group, np.arange(HEAD_CLASSES + 1))
-    for c in range(HEAD_CLASSES):
-        own, part = slice(ends[c], ends[c + 1]), slice(c * PER_CLASS, (c + 1) * PER_CLASS)
-        if own.start == own.stop:
-            continue
-        slope = w["words"][part] @ hidden[:, own]
-        slope += w["word_bias"][part, None]
-        place = (target[own] - part.start, np.arange(own.stop - own.start))
-        more, sums = _softmax(slope, place)
-        scores[own] += more
-        if learn:
-            slope /= sums
-            slope[place] -= 1
-            grad["words"][part], grad["word_bias"][part] = slope @ hidden[:, own].T, slope.sum(axis=1)
-            back[:, own] += w["words"][part].T @ slope
+        grad, share = {}, 1 / max(1, len(target))
+        slope[np.arange(len(order)), group] -= sums
+        scale = (share / sums)[:, None].astype(kind)
+        both = slope.T @ (hidden * scale)
+        grad["classes"], grad["class_bias"] = both[:, :half], both[:, half]
+        back = slope @ w["classes"]
+        back *= scale
+    ends = np.searchsorted(group, np.arange(HEAD_CLASSES + 1)).tolist()
+    parts = [(c, slice(*x)) for c, x in enumerate(zip(ends, ends[1:])) if x[0] < x[1]]
+    words = np.c_[w["words"], w["word_bias"]].reshape(HEAD_CLASSES, PER_CLASS, -1)
+    single, column = ends[-1], target[: ends[-1]] % PER_CLASS
+    within = np.empty((single, PER_CLASS), kind)
+    for c, own in parts:
+        np.matmul(hidden[own], words[c].T, out=within[own])
+    more, slope, sums = _softmax(within, column)
+    scores[:single] += more
     likely = np.zeros(steps * lanes, np.float32)
     likely[order] = scores
     likely = likely.reshape(steps, lanes)
     if not learn:
-        return state, likely, None
-
-    down = np.zeros((half, steps * lanes), np.float32)
-    down[:, order] = back
-    down = down.reshape(half, steps, lanes)
-    carried = np.zeros_like(state)
+        return state, likely, None, None
+
+    slope[np.arange(single), column] -= sums
+    scale = (share / sums)[:, None].astype(kind)
+    scaled, both, more = hidden[:single] * scale, np.zeros_like(words), np.empty((single, half + 1), kind)
+    for c, own in parts:
+        np.matmul(slope[own].T, scaled[own], out=both[c])
+        np.matmul(slope[own], words[c], out=more[own])
+    back[:single] += more[:, :half] * scale
+    both = both.reshape(HEAD, -1)
+    grad["words"], grad["word_bias"] = both[:, :half], both[:, half]
+
+    down = np.zeros((steps * lanes, half), kind)
+    down[order] = back
+    down = np.ascontiguousarray(down.reshape(steps, lanes, half).transpose(0, 2, 1))
+    # what the slope at a state is multiplied by on its way to the gate and to the new value
+    shut, bent = 1 - opens, opens * (1 - news * news)
+    slopes = np.empty((steps, 2, half, lanes), kind)
+    slopes[:, 0] = (bent * aheads[:, half:] + news - befores) * opens * shut
+    np.multiply(bent, opens, out=slopes[:, 1])
+    carried, turned = np.zeros_like(down[0]), np.ascontiguousarray(w["gates"].T)
     for t in reversed(range(steps)):
-        before, gate, new, ahead = kept[t]
-        above = carried + down[:, t]
-        inner = above * gate * (1 - new * new)
-        opened = (above * (new - before) + inner * ahead) * gate * (1 - gate)
-        given[t, :half], given[t, half:] = opened, inner
-        slope = np.concatenate([opened, inner * gate])
-        grad["gates"] += slope @ before.T
-        carried = (above - above * gate + w["gates"].T @ slope) * carry[t]
+        above = down[t]
+        above += carried
+        slopes[t] *= above
+        carried = turned @ slopes[t].reshape(2 * half, lanes)
+        shut[t] *= above
+        carried += shut[t]
+        carried *= carry[t]
+    grad["gates"] = np.matmul(slopes.reshape(steps, -1, lanes), befores.transpose(0, 2, 1)).sum(axis=0)
+    np.multiply(bent, down, out=slopes[:, 1])
     order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
-    words, starts = np.unique(inputs.ravel()[order], return_index=True)
-    grad["inputs"][words] = np.add.reduceat(given.transpose(0, 2, 1).reshape(-1, 2 * half)[order], starts, axis=0)
-    return state, likely, {name: g / max(1, len(target)) for name, g in grad.items()}
+    met = inputs.ravel()[order]
+    starts = np.flatnonzero(np.r_[True, met[1:] != met[:-1]])
+    rows = slopes.reshape(steps, 2 * half, lanes).transpose(0, 2, 1).reshape(-1, 2 * half)[order]
+    grad["inputs"] = np.zeros_like(w["inputs"])
+    grad["inputs"][met[starts]] = _sums_of_runs(rows, starts)
+    return state, likely, grad, met[starts]
 
 
 def _run(w: dict, tokens: np.ndarray, before: np.ndarray, lengths: np.ndarray, squares: dict | None = None) -> np.ndarray:
@@ -186,27 +243,30 @@ def _run(w: dict, tokens: np.ndarray, before: np.ndarray, lengths: np.ndarray, s
         step = at + np.arange(steps)[:, None]
         live = step < lengths[:active]
         place = np.where(live, starts[:active] + step, 0)
-        state, scores, grad = _window(
+        state, scores, grad, met = _window(
             w, state[:, :active], before[place], np.where(live, tokens[place], -1), squares is not None)
         likely[place[live]] = scores[live]
         for name, slope in (grad or {}).items():
-            squares[name] += slope * slope
-            w[name] -= 0.05 * slope / np.sqrt(squares[name])
+            rows = met if name == "inputs" else slice(None)  # the others have no slope
+            slope = slope[rows]
+            squares[name][rows] += slope * slope
+            slope *= 0.05
+            slope /= np.sqrt(squares[name][rows])
+            w[name][rows] -= slope
         at += steps
     return likely
 
 
-def _end_to_end(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The documents' tokens, and what stands before each: a token or a text's start."""
-    tokens = np.concatenate(documents)
+def _before(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """What stands before each token of documents laid end to end: a token or a text's start."""
     before = np.r_[START, tokens[:-1]]
-    before[np.cumsum([0, *map(len, documents[:-1])])] = START
-    return tokens, before
+    before[offsets[:-1]] = START
+    return before
 
 
-def _learn(weights: dict, documents: list[np.ndarray], squares: dict) -> None:
-    """Learn from the documents laid end to end and cut into lanes of one length."""
-    tokens, before = _end_to_end(documents)
+def _learn(weights: dict, tokens: np.ndarray, offsets: np.ndarray, squares: dict) -> None:
+    """Learn from documents laid end to end, which begin at ``offsets``, cut into lanes of one length."""
+    before = _before(tokens, offsets)
     length = -(-len(tokens) // LANES)
     cuts = np.r_[np.arange(0, len(tokens), length), len(tokens)]
     _run(weights, tokens, before, np.diff(cuts), squares)
@@ -221,9 +281,10 @@ def _likelihoods(weights: dict, documents: list[np.ndarray]) -> np.ndarray:
         members.append(i)
         heapq.heapreplace(lanes, (length + len(documents[i]), lane, members))
     order = [i for *_, members in lanes for i in members]
-    likely = _run(weights, *_end_to_end([documents[i] for i in order]), np.array([length for length, *_ in lanes]))
+    tokens, offsets = np.concatenate([documents[i] for i in order]), np.cumsum([0, *(len(documents[i]) for i in order)])
+    likely = _run(weights, tokens, _before(tokens, offsets), np.array([length for length, *_ in lanes]))
     out = np.empty(len(documents))
-    out[order] = np.add.reduceat(likely, np.cumsum([0, *(len(documents[i]) for i in order[:-1])]))
+    out[order] = np.add.reduceat(likely, offsets[:-1])
     return out
 
 
@@ -235,10 +296,14 @@ def _trained(texts: DataFrame, vocabulary, weights: dict[str, np.ndarray], turn:
         own = {name: x.copy() for name, x in start.value.items()}
         squares, seen = {name: np.full_like(x, 1e-5) for name, x in own.items()}, 0
         for batch in batches:
-            documents = [vocabulary.value.ids(*_tokens(x.as_py())) for x in batch.column(0)]
-            if documents:
-                _learn(own, documents, squares)
-                seen += sum(map(len, documents))
+            ids, lengths = [], [0]
+            for part in _parts([batch]):
+                codes, endings, offsets = _tokens(part.column(0))
+                ids.append(vocabulary.value.ids(codes, endings))
+                lengths.extend(np.diff(offsets))
+            if ids:
+                _learn(own, np.concatenate(ids), np.cumsum(lengths), squares)
+                seen += sum(lengths)
         if seen:
             flat = np.concatenate([own[name].ravel() for name in _SHAPES])
             blocks = [flat[i : i + _BLOCK] for i in range(0, len(flat), _BLOCK)]
@@ -286,14 +351,12 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     train = texts.where("NOT held_out")
 
     def count(batches):
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                found = [_tokens(x.as_py()) for x in batch.column(0)[at : at + 2000]]
-                codes, endings = (np.concatenate(x) for x in zip(*found))
-                codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes.view(np.int64)), pa.array(endings[first].astype(np.int8)), pa.array(counts)],
-                    names=["code", "ending", "n"])
+        for part in _parts(batches):
+            codes, endings, _ = _tokens(part.column(0))
+            codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes.view(np.int64)), pa.array(endings[first].astype(np.int8)), pa.array(counts)],
+                names=["code", "ending", "n"])
 
     counts = stored(train.select("text").mapInArrow(count, "code long, ending byte, n long").groupBy("code")
                     .agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "word_counts")
@@ -315,26 +378,29 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     log_within, base = np.log10(within), total + 0.1 * (distinct + 1)
 
     def score(batches):
-        for batch in batches:
-            documents, out = [], []
-            for text in batch.column("text"):
-                codes, ending = _tokens(text.as_py())
-                n, rank = vocabulary.value.look_up(codes)
-                documents.append(np.where(rank < HEAD, rank, HEAD + ending))
-                seen, tail = n > 0, rank >= HEAD
-                known = np.log10(n[seen] + 0.1).sum() - len(codes) * math.log10(base)
-                # a word's share of its ending; those of words not seen here follow below
-                shares = np.log10(n[seen & tail] + 0.1).sum() - log_within[ending[tail]].sum()
-                left, times = np.unique(codes[~seen], return_counts=True)
-                out.append((len(codes), int(seen.sum()), known, shares, left.view(np.int64), times))
-            if out:
-                columns = [pa.array([x[i] for x in out], k) for i, k in enumerate(
-                    (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
-                likely = _likelihoods(model.value, documents) / math.log(10)
-                columns[3] = pa.array(likely + columns[3].to_numpy())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("held_out"), *columns],
-                    names=["id", "held_out", "n_tokens", "n_known", "base_score", "score", "codes", "times"])
+        for batch in _parts(batches):
+            codes, endings, offsets = _tokens(batch.column("text"))
+            n, rank = vocabulary.value.look_up(codes)
+            starts, lengths = offsets[:-1], np.diff(offsets)
+            seen, tail = n > 0, rank >= HEAD
+            smoothed = np.where(seen, np.log10(n + 0.1), 0)
+            known = np.add.reduceat(smoothed, starts) - lengths * math.log10(base)
+            # a word's share of its ending; those of words not seen here follow below
+            shares = np.add.reduceat(np.where(tail, smoothed - log_within[endings], 0), starts)
+            likely = _likelihoods(model.value, np.split(np.where(tail, HEAD + endings, rank), offsets[1:-1]))
+            left = np.flatnonzero(~seen)
+            owner, code = np.repeat(np.arange(len(batch)), lengths)[left], codes[left]
+            order = np.lexsort((code, owner))
+            owner, code = owner[order], code[order]
+            first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (code[1:] != code[:-1])][: len(code)])
+            edges = pa.array(np.searchsorted(owner[first], np.arange(len(batch) + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(edges, pa.array(x)) for x in (
+                code[first].view(np.int64), np.diff(np.r_[first, len(code)]))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("held_out"), pa.array(lengths),
+                 pa.array(np.add.reduceat(seen, starts, dtype=np.int64)), pa.array(known),
+                 pa.array(likely / math.log(10) + shares), *lists],
+                names=["id", "held_out", "n_tokens", "n_known", "base_score", "score", "codes", "times"])
 
     scored = stored(texts.mapInArrow(
         score, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "

@@ -8,8 +8,21 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from flowmetrics.llm import language_model as lm
+from flowmetrics.llm.hashing import lowered_words, split_words
+
+
+def test_words_of_a_column_are_those_of_each_text():
+    texts = ["Ab c", "d", None, "", " x\ty ab", "É\u00a0A\x00 é", "a" * 300_000 + " b", "b C", "D " * 200_000]
+    for part in (texts, texts[2:4], []):
+        codes, last, offsets = lowered_words(pa.array(part, pa.string()))
+        want = [split_words(x, lower=True) for x in part]
+        words = [w for own in want for w in own]
+        assert np.diff(offsets).tolist() == [len(own) for own in want]
+        assert len(set(zip(words, codes.tolist()))) == len(set(words)) == len(set(codes.tolist()))
+        assert [x | 32 for x in last.tolist()] == [w[-1] | 32 for w in words]
 
 
 def test_gradients_follow_the_likelihood():
