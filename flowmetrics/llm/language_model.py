@@ -378,29 +378,35 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     log_within, base = np.log10(within), total + 0.1 * (distinct + 1)
 
     def score(batches):
-        for batch in _parts(batches):
-            codes, endings, offsets = _tokens(batch.column("text"))
-            n, rank = vocabulary.value.look_up(codes)
-            starts, lengths = offsets[:-1], np.diff(offsets)
-            seen, tail = n > 0, rank >= HEAD
-            smoothed = np.where(seen, np.log10(n + 0.1), 0)
-            known = np.add.reduceat(smoothed, starts) - lengths * math.log10(base)
-            # a word's share of its ending; those of words not seen here follow below
-            shares = np.add.reduceat(np.where(tail, smoothed - log_within[endings], 0), starts)
-            likely = _likelihoods(model.value, np.split(np.where(tail, HEAD + endings, rank), offsets[1:-1]))
-            left = np.flatnonzero(~seen)
-            owner, code = np.repeat(np.arange(len(batch)), lengths)[left], codes[left]
-            order = np.lexsort((code, owner))
-            owner, code = owner[order], code[order]
-            first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (code[1:] != code[:-1])][: len(code)])
-            edges = pa.array(np.searchsorted(owner[first], np.arange(len(batch) + 1)), pa.int32())
-            lists = [pa.ListArray.from_arrays(edges, pa.array(x)) for x in (
-                code[first].view(np.int64), np.diff(np.r_[first, len(code)]))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("held_out"), pa.array(lengths),
-                 pa.array(np.add.reduceat(seen, starts, dtype=np.int64)), pa.array(known),
-                 pa.array(likely / math.log(10) + shares), *lists],
-                names=["id", "held_out", "n_tokens", "n_known", "base_score", "score", "codes", "times"])
+        for batch in batches:
+            documents, done = [], []
+            for part in _parts([batch]):
+                codes, endings, offsets = _tokens(part.column("text"))
+                n, rank = vocabulary.value.look_up(codes)
+                starts, lengths = offsets[:-1], np.diff(offsets)
+                seen, tail = n > 0, rank >= HEAD
+                documents += np.split(np.where(tail, HEAD + endings, rank).astype(np.int16), offsets[1:-1])
+                smoothed = np.where(seen, np.log10(n + 0.1), 0)
+                known = np.add.reduceat(smoothed, starts) - lengths * math.log10(base)
+                # a word's share of its ending; those of words not seen here follow below
+                shares = np.add.reduceat(np.where(tail, smoothed - log_within[endings], 0), starts)
+                left = np.flatnonzero(~seen)
+                owner, code = np.repeat(np.arange(len(part)), lengths)[left], codes[left]
+                order = np.lexsort((code, owner))
+                owner, code = owner[order], code[order]
+                first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (code[1:] != code[:-1])][: len(code)])
+                edges = pa.array(np.searchsorted(owner[first], np.arange(len(part) + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(edges, pa.array(x)) for x in (
+                    code[first].view(np.int64), np.diff(np.r_[first, len(code)]))]
+                done.append([part.column("id"), part.column("held_out"), pa.array(lengths),
+                             pa.array(np.add.reduceat(seen, starts, dtype=np.int64)), pa.array(known), shares, *lists])
+            # all texts of a batch at once, so that long ones run beside many others
+            likely = _likelihoods(model.value, documents) / math.log(10) if documents else []
+            for columns in done:
+                own, likely = likely[: len(columns[0])], likely[len(columns[0]) :]
+                columns[5] = pa.array(own + columns[5])
+                yield pa.RecordBatch.from_arrays(
+                    columns, names=["id", "held_out", "n_tokens", "n_known", "base_score", "score", "codes", "times"])
 
     scored = stored(texts.mapInArrow(
         score, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
